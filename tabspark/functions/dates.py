@@ -10,7 +10,7 @@ def parse_iso_date(col: Column | str) -> Column:
     """``yyyy-MM-dd`` text to a date; anything else (or an impossible day) is NULL."""
     c = F.col(col) if isinstance(col, str) else col
     ok = c.rlike(r"^\d{4}-\d{2}-\d{2}$")
-    return F.when(ok, F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_us_date(col: Column | str, pivot_year: int = 69) -> Column:
@@ -27,7 +27,7 @@ def parse_us_date(col: Column | str, pivot_year: int = 69) -> Column:
                   F.when(y.cast("int") >= pivot_year, y.cast("int") + 1900)
                   .otherwise(y.cast("int") + 2000)).otherwise(y.cast("int"))
     text = F.format_string("%04d-%02d-%02d", year, m.cast("int"), d.cast("int"))
-    return F.when(c.rlike(r"^\d{1,2}/\d{1,2}/(\d{2}|\d{4})$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^\d{1,2}/\d{1,2}/(\d{2}|\d{4})$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def iso_weekday(date_col: Column) -> Column:
