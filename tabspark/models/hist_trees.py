@@ -1,0 +1,294 @@
+"""Level-wise histogram trees grown for many models at once.
+
+Rows carry a model id ``_model`` (one per class, fold or forest tree), binned
+features ``_bins``, and a gradient ``_g`` / hessian ``_h`` pair.  Each tree
+level is one aggregation keyed by (model, node, feature, bin); cumulative sums
+over the bins of each (model, node, feature) score every split inside Spark,
+and only the best split per node (a table bounded by models x nodes) reaches
+the driver.  Rows then move to child nodes through a literal map lookup.  A
+level therefore costs one shuffle for all models together, whether they are
+the K class trees of a boosting round, the folds of a cross-validation or the
+trees of a randomised forest.
+
+Leaves hold ``-G / (H + l2)``: the Newton step for boosting, and the mean
+target for squared loss with ``g = -y, h = 1`` (forests).
+
+``random_cuts`` switches the split search to extremely randomised trees: per
+node and feature a few cut bins are drawn uniformly inside the node's range
+of that feature, and only those are scored.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tabspark.functions.keys import seeded_uniform
+
+NODE_SPAN = 1 << 24
+
+
+@dataclass
+class TreeParams:
+    max_depth: int = 6
+    min_instances: int = 1
+    min_child_weight: float = 0.0
+    l2: float = 0.0
+    min_gain: float = 0.0
+    colsample: float = 1.0
+    random_cuts: int = 0
+    seed: int = 0
+
+
+def bin_edges(df: DataFrame, features: Sequence[str], max_bins: int = 32,
+              x_col: str = "_x") -> list[list[float]]:
+    """Per feature, at most ``max_bins - 1`` ascending cut values from
+    approximate quantiles (one aggregation over all features)."""
+    probs = [i / max_bins for i in range(1, max_bins)]
+    aggs = [F.percentile_approx(F.col(x_col)[i], probs, 10_000).alias(f"q{i}")
+            for i in range(len(features))]
+    row = df.agg(*aggs).first()
+    edges = []
+    for i in range(len(features)):
+        vals = sorted({float(v) for v in (row[f"q{i}"] or []) if v is not None})
+        edges.append(vals)
+    return edges
+
+
+def bins_expr(x: Column, edges: list[list[float]]) -> Column:
+    """array<int>: bin of feature i = number of its edges strictly below x[i]."""
+    lit_edges = F.array(*[F.array(*[F.lit(float(e)) for e in es]).cast("array<double>")
+                          for es in edges])
+    return F.transform(x, lambda v, i: F.size(F.filter(F.element_at(lit_edges, i + 1),
+                                                        lambda e: e < v)))
+
+
+def _split_map(splits: dict) -> Column | None:
+    if not splits:
+        return None
+    pairs = chain.from_iterable(
+        (F.lit(int(m) * NODE_SPAN + int(n)), F.struct(F.lit(int(f)).alias("f"), F.lit(int(b)).alias("b")))
+        for (m, n), (f, b) in splits.items())
+    return F.create_map(*pairs)
+
+
+def route(node: Column, model: Column, bins: Column, splits: dict) -> Column:
+    """Child node for rows whose node was split; other rows stay."""
+    mp = _split_map(splits)
+    if mp is None:
+        return node
+    s = F.try_element_at(mp, model.cast("long") * NODE_SPAN + node)
+    go_left = F.element_at(bins, s["f"] + 1) <= s["b"]
+    return F.when(s.isNull(), node).otherwise(
+        F.when(go_left, node * 2).otherwise(node * 2 + 1))
+
+
+@dataclass
+class Grown:
+    """Trees of one level-wise growth: splits and leaf values keyed by
+    (model, node), plus each model's tree as a dict on raw feature values."""
+
+    splits: dict
+    leaves: dict
+    trees: dict
+    depth: int
+
+
+def grow(frame: DataFrame, n_features: int, params: TreeParams, edges: list[list[float]],
+         n_models: int | None = None) -> Grown:
+    """Grow one tree per ``_model`` value in ``frame`` (columns ``_model``,
+    ``_bins``, ``_g``, ``_h``).  One Spark job per level: leaf values come from
+    the gradient sums of the chosen splits."""
+    frame = frame.select("_model", "_bins", "_g", "_h", F.lit(1).alias("_node"))
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    max_bins = max((len(e) for e in edges), default=0) + 1
+    all_splits: dict = {}
+    totals: dict = {}
+    leaf_sums: dict = {}
+    level_frames = [frame]
+    active_nodes = n_models if n_models is not None else None
+    for depth in range(params.max_depth):
+        cur = level_frames[-1]
+        bound = None if active_nodes is None else active_nodes * n_features * max_bins
+        splits, node_sums, child_sums = _best_splits(cur, n_features, params, depth, bound,
+                                                     exclude=set(leaf_sums))
+        for key, sums in node_sums.items():
+            if key not in splits and key not in leaf_sums:
+                leaf_sums[key] = sums
+        if not splits:
+            break
+        all_splits.update(splits)
+        if depth == params.max_depth - 1:
+            leaf_sums.update(child_sums)
+        # rows of nodes that became leaves are done; the rest move one level down
+        nxt = (cur.withColumn("_node", route(F.col("_node"), F.col("_model"), F.col("_bins"), splits))
+               .where(F.col("_node") >= F.lit(2 ** (depth + 1))))
+        nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        level_frames.append(nxt)
+        active_nodes = 2 * len(splits)
+    for f in level_frames:
+        f.unpersist()
+    l2 = params.l2
+    leaf_val = {k: (-g / (h + l2) if (h + l2) != 0 else 0.0) for k, (g, h) in leaf_sums.items()
+                if k not in all_splits}
+    models = sorted({m for m, _ in leaf_val} | {m for m, _ in all_splits})
+    trees = {m: _build(m, 1, all_splits, leaf_val, edges) for m in models}
+    return Grown(all_splits, leaf_val, trees, params.max_depth)
+
+
+def with_leaf_value(df: DataFrame, grown: Grown, model: Column, bins: Column, out: str) -> DataFrame:
+    """Add ``out``: the value of the leaf each row reaches in its model's tree
+    (0 when the model grew none).  The node is kept as a column and moved one
+    level per projection, so each step is a single map lookup."""
+    tmp = df.withColumn("_nd", F.lit(1))
+    for _ in range(grown.depth):
+        tmp = tmp.withColumn("_nd", route(F.col("_nd"), model, bins, grown.splits))
+    if not grown.leaves:
+        return tmp.withColumn(out, F.lit(0.0)).drop("_nd")
+    pairs = chain.from_iterable((F.lit(int(m) * NODE_SPAN + int(n)), F.lit(float(v)))
+                                for (m, n), v in grown.leaves.items())
+    val = F.try_element_at(F.create_map(*pairs), model.cast("long") * NODE_SPAN + F.col("_nd"))
+    return tmp.withColumn(out, F.coalesce(val, F.lit(0.0))).drop("_nd")
+
+
+def _build(m, node, splits, leaf_val, edges) -> dict:
+    if (m, node) in splits:
+        f, b = splits[(m, node)]
+        t = edges[f][b] if b < len(edges[f]) else float("inf")
+        return {"f": int(f), "t": float(t),
+                "l": _build(m, node * 2, splits, leaf_val, edges),
+                "r": _build(m, node * 2 + 1, splits, leaf_val, edges)}
+    return {"v": float(leaf_val.get((m, node), 0.0))}
+
+
+HIST_COLLECT_LIMIT = 3_000_000
+
+
+def _best_splits(cur: DataFrame, n_features: int, p: TreeParams, depth: int,
+                 bound: int | None, exclude: set):
+    """Best split per (model, node) at this level.
+
+    Returns (splits, node sums, child sums): ``splits[(m, n)] = (f, b)``, the
+    (G, H) of every node seen, and the (G, H) of the children of each split.
+    The histogram is aggregated in Spark; when its size is bounded below
+    ``HIST_COLLECT_LIMIT`` rows it comes back through Arrow and the search runs
+    in numpy, else cumulative sums and the arg-max run as Spark steps."""
+    exploded = cur.select("_model", "_node", "_g", "_h",
+                          F.posexplode("_bins").alias("_f", "_b"))
+    if p.colsample < 1.0:
+        keep = seeded_uniform(p.seed, F.col("_model"), F.col("_node"), F.col("_f")) < p.colsample
+        exploded = exploded.where(keep)
+    hist = exploded.groupBy("_model", "_node", "_f", "_b").agg(
+        F.sum("_g").alias("g"), F.sum("_h").alias("h"), F.count(F.lit(1)).alias("c"))
+    if bound is not None and bound <= HIST_COLLECT_LIMIT:
+        pdf = hist.toPandas()
+        return _best_splits_local(pdf, p, depth, exclude)
+    hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if hist.count() <= HIST_COLLECT_LIMIT:
+            return _best_splits_local(hist.toPandas(), p, depth, exclude)
+        return _best_splits_spark(hist, p, exclude)
+    finally:
+        hist.unpersist()
+
+
+def _best_splits_local(pdf, p: TreeParams, depth: int, exclude: set):
+    import numpy as np
+    import pandas as pd
+    if pdf is None or len(pdf) == 0:
+        return {}, {}, {}
+    h = pdf.rename(columns={"_model": "m", "_node": "n", "_f": "f", "_b": "b"})
+    if exclude:
+        keys = pd.MultiIndex.from_arrays([h["m"], h["n"]])
+        h = h[~keys.isin(list(exclude))]
+        if h.empty:
+            return {}, {}, {}
+    h = h.sort_values(["m", "n", "f", "b"], kind="mergesort").reset_index(drop=True)
+    grp = h.groupby(["m", "n", "f"], sort=False)
+    h["GL"], h["HL"], h["CL"] = grp["g"].cumsum(), grp["h"].cumsum(), grp["c"].cumsum()
+    h["G"], h["H"], h["C"] = grp["g"].transform("sum"), grp["h"].transform("sum"), grp["c"].transform("sum")
+    h["bmin"], h["bmax"] = grp["b"].transform("min"), grp["b"].transform("max")
+    first = h.drop_duplicates(["m", "n"])
+    node_sums = {(int(r.m), int(r.n)): (float(r.G), float(r.H)) for r in first.itertuples()}
+    if p.random_cuts > 0:
+        keys = h[["m", "n", "f", "bmin", "bmax"]].drop_duplicates(["m", "n", "f"])
+        rng = np.random.default_rng([p.seed, depth])
+        span = (keys["bmax"] - keys["bmin"]).to_numpy()
+        draws = []
+        for _ in range(p.random_cuts):
+            d = keys[["m", "n", "f"]].copy()
+            d["b"] = keys["bmin"].to_numpy() + np.floor(rng.random(len(keys)) * span).astype(int)
+            draws.append(d)
+        cand = pd.concat(draws).drop_duplicates()
+        h = h.merge(cand, on=["m", "n", "f", "b"], how="inner")
+    lam = float(p.l2)
+    GR, HR, CR = h["G"] - h["GL"], h["H"] - h["HL"], h["C"] - h["CL"]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = h["GL"] ** 2 / (h["HL"] + lam) + GR ** 2 / (HR + lam) - h["G"] ** 2 / (h["H"] + lam)
+    valid = ((h["CL"] >= p.min_instances) & (CR >= p.min_instances) & (h["HL"] > p.min_child_weight)
+             & (HR > p.min_child_weight) & (h["b"] < h["bmax"]) & np.isfinite(gain))
+    h = h.assign(gain=gain)[valid]
+    h = h[h["gain"] > p.min_gain]
+    if h.empty:
+        return {}, node_sums, {}
+    h = h.sort_values(["m", "n", "gain", "f", "b"], ascending=[True, True, False, True, True],
+                      kind="mergesort")
+    best = h.drop_duplicates(["m", "n"])
+    splits, child = {}, {}
+    for r in best.itertuples():
+        m, n = int(r.m), int(r.n)
+        splits[(m, n)] = (int(r.f), int(r.b))
+        child[(m, 2 * n)] = (float(r.GL), float(r.HL))
+        child[(m, 2 * n + 1)] = (float(r.G - r.GL), float(r.H - r.HL))
+    return splits, node_sums, child
+
+
+def _best_splits_spark(hist: DataFrame, p: TreeParams, exclude: set):
+    wkey = ["_model", "_node", "_f"]
+    w_cum = Window.partitionBy(*wkey).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    w_all = Window.partitionBy(*wkey)
+    cum = hist.select(
+        *wkey, "_b",
+        F.sum("g").over(w_cum).alias("GL"), F.sum("h").over(w_cum).alias("HL"),
+        F.sum("c").over(w_cum).alias("CL"),
+        F.sum("g").over(w_all).alias("G"), F.sum("h").over(w_all).alias("H"),
+        F.sum("c").over(w_all).alias("C"),
+        F.min("_b").over(w_all).alias("bmin"), F.max("_b").over(w_all).alias("bmax"))
+    if p.random_cuts > 0:
+        span = F.col("bmax") - F.col("bmin")
+        draws = [F.col("bmin") + F.floor(seeded_uniform(p.seed, F.col("_model"), F.col("_node"),
+                                                         F.col("_f"), F.lit(j)) * span).cast("int")
+                 for j in range(p.random_cuts)]
+        cum = cum.where(F.array_contains(F.array(*draws), F.col("_b")))
+    lam = F.lit(float(p.l2))
+    GR, HR, CR = F.col("G") - F.col("GL"), F.col("H") - F.col("HL"), F.col("C") - F.col("CL")
+    gain = (F.col("GL") * F.col("GL") / (F.col("HL") + lam) + GR * GR / (HR + lam)
+            - F.col("G") * F.col("G") / (F.col("H") + lam))
+    valid = ((F.col("CL") >= p.min_instances) & (CR >= p.min_instances)
+             & (F.col("HL") > p.min_child_weight) & (HR > p.min_child_weight)
+             & (F.col("_b") < F.col("bmax")))
+    scored = cum.where(valid).select("_model", "_node", "_f", "_b", "GL", "HL", "G", "H",
+                                     gain.alias("gain"))
+    best = (scored.groupBy("_model", "_node")
+            .agg(F.max_by(F.struct("_f", "_b", "GL", "HL", "G", "H"),
+                          F.struct("gain", (-F.col("_f")).alias("nf"), (-F.col("_b")).alias("nb")))
+                 .alias("s"), F.max("gain").alias("gain"))
+            .where(F.col("gain") > p.min_gain))
+    sums = cum.groupBy("_model", "_node").agg(F.first("G").alias("G"), F.first("H").alias("H"))
+    node_sums = {(r["_model"], r["_node"]): (r["G"], r["H"]) for r in sums.collect()
+                 if (r["_model"], r["_node"]) not in exclude}
+    splits, child = {}, {}
+    for r in best.collect():
+        m, n = r["_model"], r["_node"]
+        if (m, n) in exclude:
+            continue
+        s_ = r["s"]
+        splits[(m, n)] = (s_["_f"], s_["_b"])
+        child[(m, 2 * n)] = (s_["GL"], s_["HL"])
+        child[(m, 2 * n + 1)] = (s_["G"] - s_["GL"], s_["H"] - s_["HL"])
+    return splits, node_sums, child
