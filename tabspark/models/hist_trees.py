@@ -99,6 +99,11 @@ class Grown:
     depth: int
 
 
+def default_bins(edges: list[list[float]], value: float = 0.0) -> list[int]:
+    """The bin each feature's ``value`` (0 by default) falls in."""
+    return [sum(1 for e in es if e < value) for es in edges]
+
+
 def grow(frame: DataFrame, n_features: int, params: TreeParams, edges: list[list[float]],
          n_models: int | None = None) -> Grown:
     """Grow one tree per ``_model`` value in ``frame`` (columns ``_model``,
@@ -116,7 +121,8 @@ def grow(frame: DataFrame, n_features: int, params: TreeParams, edges: list[list
         cur = level_frames[-1]
         bound = None if active_nodes is None else active_nodes * n_features * max_bins
         splits, node_sums, child_sums = _best_splits(cur, n_features, params, depth, bound,
-                                                     exclude=set(leaf_sums))
+                                                     exclude=set(leaf_sums),
+                                                     defaults=default_bins(edges))
         for key, sums in node_sums.items():
             if key not in splits and key not in leaf_sums:
                 leaf_sums[key] = sums
@@ -170,33 +176,63 @@ HIST_COLLECT_LIMIT = 3_000_000
 
 
 def _best_splits(cur: DataFrame, n_features: int, p: TreeParams, depth: int,
-                 bound: int | None, exclude: set):
+                 bound: int | None, exclude: set, defaults: list[int] | None = None):
     """Best split per (model, node) at this level.
 
     Returns (splits, node sums, child sums): ``splits[(m, n)] = (f, b)``, the
     (G, H) of every node seen, and the (G, H) of the children of each split.
-    The histogram is aggregated in Spark; when its size is bounded below
-    ``HIST_COLLECT_LIMIT`` rows it comes back through Arrow and the search runs
-    in numpy, else cumulative sums and the arg-max run as Spark steps."""
+
+    When the histogram is bounded below ``HIST_COLLECT_LIMIT`` rows it is
+    built sparsely: only bins other than each feature's default (the bin of
+    0) are exploded, plus one node-total entry per row, and the default bin is
+    recovered by subtraction on the driver.  One-hot and mostly-zero columns
+    then cost almost nothing.  Larger histograms stay dense and the split
+    search runs as Spark window and aggregate steps."""
+    small = bound is not None and bound <= HIST_COLLECT_LIMIT and defaults is not None
     exploded = cur.select("_model", "_node", "_g", "_h",
                           F.posexplode("_bins").alias("_f", "_b"))
     if p.colsample < 1.0:
         keep = seeded_uniform(p.seed, F.col("_model"), F.col("_node"), F.col("_f")) < p.colsample
         exploded = exploded.where(keep)
+    if small:
+        dflt = F.array(*[F.lit(int(b)) for b in defaults])
+        exploded = exploded.where(F.col("_b") != F.element_at(dflt, F.col("_f") + 1))
+        totals = cur.select("_model", "_node", "_g", "_h", F.lit(-1).alias("_f"), F.lit(0).alias("_b"))
+        exploded = exploded.unionByName(totals)
     hist = exploded.groupBy("_model", "_node", "_f", "_b").agg(
         F.sum("_g").alias("g"), F.sum("_h").alias("h"), F.count(F.lit(1)).alias("c"))
-    if bound is not None and bound <= HIST_COLLECT_LIMIT:
-        pdf = hist.toPandas()
+    if small:
+        pdf = _fill_default_bins(hist.toPandas(), defaults, p)
         return _best_splits_local(pdf, p, depth, exclude)
     hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if hist.count() <= HIST_COLLECT_LIMIT:
-            return _best_splits_local(hist.toPandas(), p, depth, exclude)
         return _best_splits_spark(hist, p, exclude)
     finally:
         hist.unpersist()
 
 
+def _fill_default_bins(pdf, defaults: list[int], p: TreeParams):
+    """Add each (model, node, feature)'s default-bin row as node total minus
+    the feature's other bins."""
+    import numpy as np
+    import pandas as pd
+    if pdf is None or len(pdf) == 0:
+        return pdf
+    tot = pdf[pdf["_f"] == -1][["_model", "_node", "g", "h", "c"]].rename(
+        columns={"g": "G", "h": "H", "c": "C"})
+    rest = pdf[pdf["_f"] >= 0]
+    sums = rest.groupby(["_model", "_node", "_f"], as_index=False)[["g", "h", "c"]].sum()
+    # every feature of a node gets a default-bin row, even with no other bins
+    feats = pd.DataFrame({"_f": np.arange(len(defaults), dtype=np.int64)})
+    keys = tot[["_model", "_node"]].merge(feats, how="cross")
+    sums = keys.merge(sums, on=["_model", "_node", "_f"], how="left").fillna(0)
+    d = sums.merge(tot, on=["_model", "_node"])
+    d["g"], d["h"], d["c"] = d["G"] - d["g"], d["H"] - d["h"], d["C"] - d["c"]
+    d["_b"] = np.asarray(defaults, dtype=np.int64)[d["_f"].to_numpy(dtype=np.int64)]
+    d = d[d["c"] > 0][["_model", "_node", "_f", "_b", "g", "h", "c"]]
+    return pd.concat([rest, d], ignore_index=True)
+
+
 def _best_splits_local(pdf, p: TreeParams, depth: int, exclude: set):
     import numpy as np
     import pandas as pd
