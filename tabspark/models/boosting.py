@@ -172,7 +172,7 @@ class Booster:
     """
 
     def __init__(self, params: BoostParams, features: Sequence[str], label: str, key: str,
-                 weight: str | None = None, fill: float = 0.0, l2: float = 0.0):
+                 weight: str | None = None, fill: float = 0.0, l2: float = 1.0):
         if params.objective not in OBJECTIVES:
             raise ValueError(params.objective)
         self.p = params
@@ -184,6 +184,8 @@ class Booster:
         self.l2 = l2
         self.history: list[dict] = []
         self.best: dict[int, tuple[int, float | None]] = {}
+        self._release: list[DataFrame] = []
+        self._evals_open: dict = {}
 
     @property
     def k(self) -> int:
@@ -251,6 +253,7 @@ class Booster:
         groups = sorted(r[0] for r in frame.select("_grp").distinct().collect())
         eval_frames = {n: self._prepare(e, g, base, edges).persist(StorageLevel.MEMORY_AND_DISK)
                        for n, (e, g) in evals.items()}
+        self._evals_open = eval_frames
         models = {g: BoostModel(self.p, self.features, list(base), [], None, self.fill) for g in groups}
         best = {g: (0, None) for g in groups}
         since = {g: 0 for g in groups}
@@ -285,9 +288,8 @@ class Booster:
                     eval_frames[n] = self._advance(eval_frames[n], grown, margins, rnd, active, groups)
                 for n, ef in eval_frames.items():
                     pred = link(self.p.objective, [F.col(m) for m in margins])
-                    aggs = [mt.aggregate(F.col("_y"), F.col("_p")).alias(mn) for mn, mt in metrics.items()]
-                    res = (ef.where(F.col("_grp").isin(*active)).withColumn("_p", pred)
-                           .groupBy("_grp").agg(*aggs).collect())
+                    scored = ef.where(F.col("_grp").isin(*active)).withColumn("_p", pred)
+                    res = _evaluate(scored, metrics)
                     for r in res:
                         rec = {"round": rnd, "group": r["_grp"], "eval": n}
                         rec.update({mn: r[mn] for mn in metrics})
@@ -305,6 +307,9 @@ class Booster:
             frame.unpersist()
             for ef in eval_frames.values():
                 ef.unpersist()
+            for old in self._release:
+                old.unpersist()
+            self._release = []
         self.best = best
         if watch is not None and self.p.patience is not None:
             for g in groups:
@@ -313,6 +318,8 @@ class Booster:
 
     def _advance(self, frame: DataFrame, grown: Grown, margins: list[str], rnd: int,
                  active: set, groups: list[int]) -> DataFrame:
+        """Add this round's trees to the margins (vectorised routing in tasks);
+        the new frame is cached, and checkpointed every few rounds."""
         k = len(margins)
         table = [[grown.trees.get(g * k + c) if g in active else None for c in range(k)]
                  for g in range(max(groups) + 1)]
@@ -326,6 +333,23 @@ class Booster:
         return nxt
 
 
+def _evaluate(scored: DataFrame, metrics: dict[str, Metric]) -> list[dict]:
+    """Every metric per group: plain aggregates in one pass, frame metrics
+    (such as AUC) in their own jobs."""
+    plain = {n: m for n, m in metrics.items() if m.frame_fn is None}
+    out: dict = {}
+    if plain:
+        aggs = [m.aggregate(F.col("_y"), F.col("_p")).alias(n) for n, m in plain.items()]
+        for r in scored.groupBy("_grp").agg(*aggs).collect():
+            out.setdefault(r["_grp"], {"_grp": r["_grp"]}).update({n: r[n] for n in plain})
+    for n, m in metrics.items():
+        if m.frame_fn is None:
+            continue
+        for r in m.frame_fn(scored, "_y", "_p", ["_grp"]).collect():
+            out.setdefault(r["_grp"], {"_grp": r["_grp"]})[n] = r[m.name]
+    return [v for v in out.values() if all(k in v for k in metrics)]
+
+
 def _clip_grown(grown: Grown, limit: float) -> Grown:
     leaves = {k: max(-limit, min(limit, v)) for k, v in grown.leaves.items()}
     for t in grown.trees.values():

@@ -158,11 +158,16 @@ def auc(df: DataFrame, score: str, label: str) -> float | None:
 
 @dataclass
 class Metric:
-    """A named aggregate over (label, prediction) columns with a direction."""
+    """A named aggregate over (label, prediction) columns with a direction.
+
+    A metric that is not a plain aggregate (such as exact AUC) sets
+    ``frame_fn(df, label, prediction, group) -> DataFrame`` returning one row
+    per group with a column named after the metric."""
 
     name: str
-    aggregate: Callable[[Column, Column], Column]
+    aggregate: Callable[[Column, Column], Column] | None
     larger_is_better: bool = False
+    frame_fn: Callable | None = None
 
     def evaluate(self, df: DataFrame, label: str, prediction: str) -> float | None:
         return df.agg(self.aggregate(F.col(label), F.col(prediction))).first()[0]
@@ -179,3 +184,10 @@ class Metric:
 MAE = Metric("mae", lambda y, p: F.avg(F.abs(y - p)))
 RMSE = Metric("rmse", lambda y, p: F.sqrt(F.avg((y - p) * (y - p))))
 RMSPE = Metric("rmspe", lambda y, p: F.sqrt(F.avg(F.pow(F.when(y != 0, (y - p) / y), 2))))
+
+
+def _auc_frame(df: DataFrame, label: str, prediction: str, group: Sequence[str]) -> DataFrame:
+    return auc_by_group(df, list(group), prediction, label).withColumnRenamed("auc", "auc")
+
+
+AUC = Metric("auc", None, True, _auc_frame)
