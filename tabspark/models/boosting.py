@@ -248,10 +248,11 @@ class Booster:
         first_metric = next(iter(metrics))
         raw = self._prepare(train, train_groups, base, None)
         edges = bin_edges(raw, self.features, self.p.max_bins)
-        frame = raw.withColumn("_bins", bins_expr(F.col("_x"), edges))
-        frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+        # the binned frames are checkpointed once, so every level's job plans
+        # over a short lineage and a lost executor recomputes nothing upstream
+        frame = raw.withColumn("_bins", bins_expr(F.col("_x"), edges)).checkpoint(eager=True)
         groups = sorted(r[0] for r in frame.select("_grp").distinct().collect())
-        eval_frames = {n: self._prepare(e, g, base, edges).persist(StorageLevel.MEMORY_AND_DISK)
+        eval_frames = {n: self._prepare(e, g, base, edges).checkpoint(eager=True)
                        for n, (e, g) in evals.items()}
         self._evals_open = eval_frames
         models = {g: BoostModel(self.p, self.features, list(base), [], None, self.fill) for g in groups}
