@@ -250,10 +250,9 @@ class Booster:
         edges = bin_edges(raw, self.features, self.p.max_bins)
         # the binned frames are checkpointed once, so every level's job plans
         # over a short lineage and a lost executor recomputes nothing upstream
-        frame = raw.withColumn("_bins", bins_expr(F.col("_x"), edges)).checkpoint(eager=True)
+        frame = _cut(raw.withColumn("_bins", bins_expr(F.col("_x"), edges)))
         groups = sorted(r[0] for r in frame.select("_grp").distinct().collect())
-        eval_frames = {n: self._prepare(e, g, base, edges).checkpoint(eager=True)
-                       for n, (e, g) in evals.items()}
+        eval_frames = {n: _cut(self._prepare(e, g, base, edges)) for n, (e, g) in evals.items()}
         self._evals_open = eval_frames
         models = {g: BoostModel(self.p, self.features, list(base), [], None, self.fill) for g in groups}
         best = {g: (0, None) for g in groups}
@@ -334,6 +333,15 @@ class Booster:
         return nxt
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` from a cached copy, so its plan runs once."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def _evaluate(scored: DataFrame, metrics: dict[str, Metric]) -> list[dict]:
     """Every metric per group: plain aggregates in one pass, frame metrics
     (such as AUC) in their own jobs."""
