@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from operator import eq
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,48 +24,63 @@ NOTHING, GOOD, JUNK = 0, 1, 2
 HEURISTICS = ("ordinary words", "varied pairs", "repeated words", "symbols", "capitals", "separators")
 
 SIZE = 1 << 14
-REMEMBERED = 400_000
-ORDINARY = re.compile(r"[^\W\d_]?[^\W\d_A-Z]*(?:['’-][^\W\d_]+)*[.,;:?!)\"]?")
+REMEMBERED = 50_000
+
+#: Letters, digits and white space by kind; all of a non-ASCII character counts as a small letter.
+KINDS = bytes(32 if chr(b).isspace() and b < 128 else ord("9") if 48 <= b < 58 else ord("A") if 65 <= b < 91
+              else ord("a") if 97 <= b < 123 or b > 127 else b for b in range(256))
+ORDINARY = re.compile(rb"A?a{0,2}(?:['-]a+)*[.,;:?!)\"]?")
 
 
 class WordShapes(dict):
-    """Per word: its hashed shape, and whether it is ordinary, has symbols, is in capitals, or separates."""
+    """Per shape: its hash, and whether it is ordinary, has symbols, is in capitals, or separates."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, shape: bytes) -> int:
         if len(self) > REMEMBERED:
             self.clear()
-        shape = re.sub(r"(.)\1+", r"\1", re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a",
-                                                re.sub(r"\d", "9", word[:40])))
-        bits = (bool(ORDINARY.fullmatch(word)) | (len(re.findall(r"[^\w\s]", word)) > 1) << 1
-                | (word.isupper() and len(word) > 1) << 2 | (not any(map(str.isalnum, word))) << 3)
-        found = zlib.crc32(shape.encode("utf-8")) % (SIZE - 1) << 4 | bits
-        if len(word) < 64:
-            self[word] = found
+        bits = (bool(ORDINARY.fullmatch(shape)) | (len(re.findall(rb"[^\w]", shape)) > 1) << 1
+                | (b"AA" in shape and b"a" not in shape) << 2 | (not re.search(rb"\w", shape)) << 3)
+        found = self[shape] = zlib.crc32(shape) % (SIZE - 1) << 4 | bits
         return found
 
 
 SHAPES = WordShapes()
 
 
-def shapes(text: str) -> tuple[np.ndarray, float, list[str]]:
-    """Shape of each word, the share of words that repeat the one before, and the words."""
+def shapes(text: str) -> np.ndarray:
+    """Hashed shape of each word: kinds of characters, no more than two of a kind in a row."""
+    kinds = np.frombuffer(text.encode("utf-8").translate(KINDS), np.uint8)
+    new = np.ones(len(kinds), bool)
+    new[2:] = (kinds[2:] != kinds[1:-1]) | (kinds[2:] != kinds[:-2])
+    words = kinds[new].tobytes().split()
+    return np.fromiter(map(SHAPES.__getitem__, words), np.int64, len(words))
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """Numbers that are equal for equal words of this text."""
     words = text.split()
-    found = np.fromiter(map(SHAPES.__getitem__, words), np.int64, len(words))
-    return found, sum(map(eq, words, words[1:])) / max(len(words) - 1, 1), words
+    return np.fromiter(map(hash, words), np.int64, len(words))
+
+
+def repeated_share(hashed: np.ndarray) -> float:
+    """Share of words that repeat the one before."""
+    return float(np.mean(hashed[1:] == hashed[:-1])) if len(hashed) > 1 else 0.0
 
 
 def votes(text: str) -> int:
     """The votes of all heuristics as one number in base 3; 0 without words."""
-    found, repeated, words = shapes(text)
-    if not words:
+    found = shapes(text)
+    if not len(found):
         return 0
+    hashed = word_hashes(text)
+    repeated = repeated_share(hashed)
     ordinary, symbols, capitals, separators = (np.mean(found >> bit & 1) for bit in range(4))
-    varied = len(set(zip(words, words[1:]))) / max(len(words) - 1, 1) if len(words) > 9 else 1.0
+    varied = len(np.unique(hashed[:-1] * 31 + hashed[1:])) / (len(hashed) - 1) if len(hashed) > 9 else 1.0
     cast = (JUNK if ordinary < 0.6 else GOOD if ordinary > 0.8 else NOTHING,
             JUNK if varied < 0.6 else GOOD if varied > 0.8 else NOTHING,
             JUNK if repeated > 0.25 else NOTHING,
             JUNK if symbols > 0.3 else NOTHING,
-            JUNK if capitals > 0.5 and len(words) > 3 else NOTHING,
+            JUNK if capitals > 0.5 and len(found) > 3 else NOTHING,
             JUNK if separators > 0.25 else NOTHING)
     return sum(v * 3 ** i for i, v in enumerate(cast))
 
@@ -94,11 +108,12 @@ def junk_likelihood(counts: dict[int, int], rounds: int = 50) -> np.ndarray:
 
 
 def shape_features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    found, repeated, words = shapes(text)
-    counts = np.bincount(found >> 4, minlength=SIZE) / max(len(words), 1)
-    counts[SIZE - 1] = repeated
-    at = np.flatnonzero(counts)
-    return at, np.sqrt(counts[at])
+    found = shapes(text)
+    at, counts = np.unique(found >> 4, return_counts=True)
+    repeated = repeated_share(word_hashes(text))
+    if repeated:
+        at, counts = np.append(at, SIZE - 1), np.append(counts, repeated * len(found))
+    return at, np.sqrt(counts / max(len(found), 1))
 
 
 def train_quality(docs: DataFrame, sample_rows: int = 20_000) -> np.ndarray:

@@ -57,7 +57,7 @@ def corpus_statistics(docs: DataFrame) -> Corpus:
                 words.update(w for w in text.split() if 3 < len(w) < 13)
                 codes = np.frombuffer(text.encode("ascii", "replace"), np.uint8).astype(np.int64)
                 pairs += np.bincount(codes[:-1] << 7 | codes[1:], minlength=1 << 14)
-                if len(words) > 300_000:
+                if len(words) > 100_000:
                     yield pd.DataFrame({"item": list(words), "n": list(words.values())})
                     words = Counter()
         seen = np.flatnonzero(pairs)

@@ -22,7 +22,7 @@ from tabspark.llm.texts import byte_letters, map_texts, tokenizer_file
 from tabspark.sources.tables import load
 
 #: Counts of merged words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def whole_tokens(tokenizer_json: str) -> set[str]:

@@ -15,7 +15,7 @@ from tabspark.sources.tables import load
 
 #: Hashed features: words, neighbours, and words with one between them.
 SIZE = 1 << 20
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 class WordHashes(dict):
