@@ -21,8 +21,8 @@ import json
 import math
 import os
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -131,6 +131,11 @@ class BoostModel:
                    d["best_round"], d["fill"])
 
 
+def in_sample(params: BoostParams, rnd: int, key: Column, group: Column | None = None) -> Column:
+    """Whether round ``rnd`` trains on the row; the other rows are out of bag."""
+    return seeded_uniform(f"{params.seed}:{rnd}", key, F.lit(0) if group is None else group) < params.subsample
+
+
 def link(objective: str, margins: list[Column]) -> Column:
     if objective == "softmax":
         return F.array(*softmax_cols(margins))
@@ -191,31 +196,40 @@ class Booster:
     def k(self) -> int:
         return self.p.num_class if self.p.objective == "softmax" else 1
 
-    def _base(self, train: DataFrame) -> list[float]:
-        y = F.col(self.label).cast("double")
-        obj = self.p.objective
+    def _bases(self, rows: DataFrame) -> dict[int, list[float]]:
+        """Starting margins of each group, from its own training labels only."""
+        obj, found = self.p.objective, {}
         if obj == "softmax":
-            counts = {r[0]: r[1] for r in train.groupBy(y.cast("int")).count().collect()}
-            n = sum(counts.values()) or 1
-            return [math.log(max(counts.get(c, 0), 1) / n) for c in range(self.k)]
-        mean = train.agg(F.avg(y)).first()[0] or 0.0
-        if obj == "logistic":
-            mean = min(max(mean, 1e-6), 1 - 1e-6)
-            return [math.log(mean / (1 - mean))]
-        if obj == "poisson":
-            return [math.log(max(mean, 1e-6))]
-        return [mean]
-
-    def _prepare(self, df: DataFrame, groups: Column, base: list[float], edges) -> DataFrame:
+            counts: dict[int, dict[int, int]] = {}
+            for r in rows.groupBy("_grp", F.col("_y").cast("int").alias("c")).count().collect():
+                counts.setdefault(r["_grp"], {})[r["c"]] = r["count"]
+            for g, of in counts.items():
+                n = sum(of.values())
+                found[g] = [math.log(max(of.get(c, 0), 1) / n) for c in range(self.k)]
+            return found
+        for r in rows.groupBy("_grp").agg(F.avg("_y").alias("mean")).collect():
+            mean = r["mean"] or 0.0
+            if obj == "logistic":
+                mean = min(max(mean, 1e-6), 1 - 1e-6)
+                mean = math.log(mean / (1 - mean))
+            elif obj == "poisson":
+                mean = math.log(max(mean, 1e-6))
+            found[r["_grp"]] = [mean]
+        return found
+
+    def _prepare(self, df: DataFrame, groups: Column) -> DataFrame:
         x = feature_array(self.features, self.fill)
         cols = [F.col(self.key).alias("_key"), F.col(self.label).cast("double").alias("_y"),
                 (F.col(self.weight).cast("double") if self.weight else F.lit(1.0)).alias("_wt"),
                 F.explode(groups).alias("_grp"), x.alias("_x")]
-        out = df.select(*cols)
-        if edges is not None:
-            out = out.withColumn("_bins", bins_expr(F.col("_x"), edges))
+        return df.select(*cols)
+
+    def _start(self, rows: DataFrame, bases: dict[int, list[float]], edges) -> DataFrame:
+        """Add bins and the starting margins of each row's group."""
+        out = rows.withColumn("_bins", bins_expr(F.col("_x"), edges))
         for c in range(self.k):
-            out = out.withColumn(f"_m{c}", F.lit(float(base[c])))
+            start = F.create_map(*chain.from_iterable((F.lit(g), F.lit(float(b[c]))) for g, b in bases.items()))
+            out = out.withColumn(f"_m{c}", F.coalesce(F.try_element_at(start, F.col("_grp")), F.lit(0.0)))
         return out
 
     def fit(self, train: DataFrame, evals: dict[str, DataFrame] | None = None,
@@ -241,20 +255,20 @@ class Booster:
         spark = train.sparkSession
         checkpoint_dir(spark)
         k = self.k
-        base = self._base(train)
         metrics = metrics or {"default": default_metric(self.p.objective)}
         evals = evals or {}
         watch = watch or (next(iter(evals)) if evals else None)
         first_metric = next(iter(metrics))
-        raw = self._prepare(train, train_groups, base, None)
+        raw = self._prepare(train, train_groups)
+        bases = self._bases(raw)
         edges = bin_edges(raw, self.features, self.p.max_bins)
         # the binned frames are checkpointed once, so every level's job plans
         # over a short lineage and a lost executor recomputes nothing upstream
-        frame = _cut(raw.withColumn("_bins", bins_expr(F.col("_x"), edges)))
-        groups = sorted(r[0] for r in frame.select("_grp").distinct().collect())
-        eval_frames = {n: _cut(self._prepare(e, g, base, edges)) for n, (e, g) in evals.items()}
+        frame = _cut(self._start(raw, bases, edges))
+        groups = sorted(bases)
+        eval_frames = {n: _cut(self._start(self._prepare(e, g), bases, edges)) for n, (e, g) in evals.items()}
         self._evals_open = eval_frames
-        models = {g: BoostModel(self.p, self.features, list(base), [], None, self.fill) for g in groups}
+        models = {g: BoostModel(self.p, self.features, bases[g], [], None, self.fill) for g in groups}
         best = {g: (0, None) for g in groups}
         since = {g: 0 for g in groups}
         active = set(groups)
@@ -272,8 +286,7 @@ class Booster:
                                       for c, (g, h) in enumerate(gh)])
                 rows = frame.where(F.col("_grp").isin(*active)) if len(active) < len(groups) else frame
                 if self.p.subsample < 1.0:
-                    u = seeded_uniform(f"{self.p.seed}:{rnd}", F.col("_key"), F.col("_grp"))
-                    rows = rows.where(u < self.p.subsample)
+                    rows = rows.where(in_sample(self.p, rnd, F.col("_key"), F.col("_grp")))
                 grow_in = rows.select(F.col("_grp"), "_bins", F.inline(per_class)).select(
                     (F.col("_grp") * k + F.col("c")).alias("_model"), "_bins",
                     F.col("g").alias("_g"), F.col("h").alias("_h"))

@@ -137,7 +137,7 @@ def grow(frame: DataFrame, n_features: int, params: TreeParams, edges: list[list
         nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
         level_frames.append(nxt)
         active_nodes = 2 * len(splits)
-    for f in level_frames:
+    for f in reversed(level_frames):  # a level is planned anew if the one it comes from goes first
         f.unpersist()
     l2 = params.l2
     leaf_val = {k: (-g / (h + l2) if (h + l2) != 0 else 0.0) for k, (g, h) in leaf_sums.items()
