@@ -4,7 +4,8 @@ Every string of WIDTH bytes is looked up in all documents.  Strings that follow
 each other mostly have the same anchor, the run of ANCHOR bytes with the smallest
 hash inside them, so they travel together as one short piece of text.  Equal
 strings have equal anchors and meet in one group, whatever document they are
-from.  There the pieces of all senders are sorted together word by word: strings
+from.  Anchors are compared first, and only pieces whose anchor more than one
+document has are sent.  In their group the pieces of all senders are sorted together word by word: strings
 that still tie go on behind their common prefix, which is never compared again.
 """
 
@@ -18,12 +19,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.session import cut_lineage
 from tabspark.sources.tables import load
 
 WIDTH, ANCHOR = 50, 20
 #: Bytes of text that a task cuts into pieces at a time, and that one group gets, about.
 SLICE_BYTES, GROUP_BYTES = 4_000_000, 2_000_000
+#: Text whose anchors are compared by one task, about.
+ANCHOR_BYTES = 32_000_000
 
 _DICE = np.random.default_rng(29)
 _LETTERS = _DICE.integers(0, 2 ** 64, 256, dtype=np.uint64)
@@ -54,31 +56,40 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def cut_pieces(texts: list[bytes], groups: int):
-    """Pieces of some texts by group: number of the group, number of the text, start
-    in it, strings in the piece, a tag for its anchor, and the bytes."""
+def cut_pieces(texts: list[bytes]):
+    """Pieces of some texts: number of the text, start in the joined bytes, strings
+    in the piece and anchor, with the joined bytes and each text's start in them."""
     data = np.frombuffer(b"".join(texts), np.uint8)
-    lengths = np.array([len(t) for t in texts])
+    lengths = np.array([len(t) for t in texts], np.int64)
+    offsets, none = np.cumsum(lengths) - lengths, np.zeros(0, np.int64)
     if len(data) < WIDTH:
-        return
+        return none.astype(np.int32), none, none, none.astype(np.uint64), data, offsets
     owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
     least = anchors(data)
     inside = np.flatnonzero(owner[:len(least)] == owner[WIDTH - 1:])  # not across two texts
-    if not len(inside):
-        return
     least = least[inside]
-    first = np.flatnonzero(np.concatenate([[True], (np.diff(inside) > 1) | (least[1:] != least[:-1])]))
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(inside) > 1) | (least[1:] != least[:-1])])[:len(inside)])
     strings = np.diff(np.append(first, len(inside)))
-    anchor, at = least[first], inside[first]
-    group = (anchor >> np.uint64(32)) % np.uint64(groups)
-    order = np.lexsort((anchor, group))
-    group, anchor, at, strings = group[order], anchor[order], at[order], strings[order]
-    borders = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
-    offsets = np.cumsum(lengths) - lengths
+    return owner[inside[first]], inside[first], strings, least[first], data, offsets
+
+
+def each_group(group: np.ndarray, *columns: np.ndarray):
+    """The group's number and its part of every column, for rows sorted by group."""
+    borders = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if len(group) else []
     for a, b in zip(borders[:-1], borders[1:]):
-        yield (int(group[a]), owner[at[a:b]], (at[a:b] - offsets[owner[at[a:b]]]).astype(np.int32),
-               strings[a:b].astype(np.int32), anchor[a:b].astype(np.uint32),
-               data[spread(at[a:b], strings[a:b] + WIDTH - 1)])
+        yield int(group[a]), *(c[a:b] for c in columns)
+
+
+def by_place(numbers: np.ndarray) -> bytes:
+    """All first bytes of some 32-bit numbers, then all second ones, and so on: packs well."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def slices(pdf: pd.DataFrame):
+    """Parts of a frame with about SLICE_BYTES of ``data`` each."""
+    size = pdf["data"].map(len).cumsum() // SLICE_BYTES
+    for _, part in pdf.groupby(size, sort=False):
+        yield part
 
 
 def first_owners(data: np.ndarray, at: np.ndarray, group: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -137,35 +148,74 @@ def repeated_in_group(ids, keys, starts, strings, tags, data) -> pd.DataFrame:
     return pd.DataFrame({"key": keys[owner[at[new]]], "start": within[at[new]], "stop": within[at[last]] + WIDTH})
 
 
+def shared_anchors(docs: DataFrame, groups: int) -> DataFrame:
+    """Tags (``tags``, packed) of each text's anchors that texts with another id have too."""
+    def send(batches):
+        press = zstandard.ZstdCompressor(level=3)
+        for part in (part for pdf in batches for part in slices(pdf)):
+            ids, keys = part["doc_id"].to_numpy(np.int64), part["key"].to_numpy(np.int64)
+            owner, _, _, anchor, _, _ = cut_pieces(list(part["data"]))
+            group, tags = (anchor >> np.uint64(40)) % np.uint64(groups), anchor.astype(np.uint32)
+            order = np.lexsort((tags, group))
+            rows = []
+            for number, short, tag in each_group(group[order], owner[order], tags[order]):
+                own, short = np.unique(short, return_inverse=True)
+                steps = np.diff(tag, prepend=np.uint32(0))  # sorted: small steps pack better
+                rows.append((number, ids[own].tobytes(), keys[own].tobytes(), press.compress(
+                    by_place(steps) + by_place(short.astype(np.uint32))), len(tag)))
+            yield pd.DataFrame(rows, columns=["group", "ids", "keys", "pieces", "n"])
+
+    def receive(pdf):
+        ids, keys, tags = [], [], []
+        for row in pdf.itertuples(index=False):
+            raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(row.pieces), np.uint8)
+            steps, short = (np.ascontiguousarray(x.T).view(np.uint32).ravel() for x in raw.reshape(2, 4, row.n))
+            tags.append(np.cumsum(steps, dtype=np.uint32))
+            ids.append(np.frombuffer(row.ids, np.int64)[short])
+            keys.append(np.frombuffer(row.keys, np.int64)[short])
+        ids, keys, tags = map(np.concatenate, (ids, keys, tags))
+        order = np.lexsort((ids, tags))
+        borders = np.flatnonzero(np.concatenate([[True], tags[order[1:]] != tags[order[:-1]]]))
+        sizes = np.diff(np.append(borders, len(order)))
+        order = order[np.repeat(ids[order[borders]] != ids[order[borders + sizes - 1]], sizes)]
+        order = order[np.argsort(keys[order], kind="stable")]
+        found = [(int(own[0]), np.unique(tag).tobytes()) for _, own, tag in each_group(keys[order], keys[order], tags[order])]
+        return pd.DataFrame(found, columns=["key", "tags"])
+
+    sent = docs.mapInPandas(send, "group long, ids binary, keys binary, pieces binary, n long")
+    return (sent.groupBy("group").applyInPandas(receive, "key long, tags binary")
+            .groupBy("key").agg(F.collect_list("tags").alias("tags")))
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """Ranges of bytes (``key``, ``start``, ``stop``) that documents with a smaller
     ``doc_id`` have too.  ``docs`` has ``doc_id``, ``data`` (binary) and ``key``, a
     hash of both."""
     size = docs.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     groups = max(1, ceil(size / GROUP_BYTES))
+    shared = shared_anchors(docs.where("doc_id IS NOT NULL").select("doc_id", "key", "data"),
+                            max(1, ceil(size / ANCHOR_BYTES)))
 
     def send(batches):
         press = zstandard.ZstdCompressor(level=3)
-
-        def rows(ids, keys, texts):
-            ids, keys = np.array(ids, np.int64), np.array(keys, np.int64)
-            out = []
-            for group, owner, starts, strings, tags, data in cut_pieces(texts, groups):
-                own, short = np.unique(owner, return_inverse=True)
-                out.append((group, ids[own].tobytes(), keys[own].tobytes(), press.compress(b"".join(
-                    x.tobytes() for x in (short.astype(np.int32), starts, strings, tags, data))), len(owner)))
-            return pd.DataFrame(out, columns=["group", "ids", "keys", "pieces", "n"])
-
-        for pdf in batches:
-            ids, keys, texts, total = [], [], [], 0
-            for row in pdf.itertuples(index=False):
-                ids.append(row.doc_id), keys.append(row.key), texts.append(row.data)
-                total += len(row.data)
-                if total > SLICE_BYTES:
-                    yield rows(ids, keys, texts)
-                    ids, keys, texts, total = [], [], [], 0
-            if texts:
-                yield rows(ids, keys, texts)
+        for part in (part for pdf in batches for part in slices(pdf)):
+            ids, keys = part["doc_id"].to_numpy(np.int64), part["key"].to_numpy(np.int64)
+            owner, at, strings, anchor, data, offsets = cut_pieces(list(part["data"]))
+            wanted = np.concatenate([np.frombuffer(b"".join(tags), np.uint32).astype(np.int64) | i << 32
+                                     for i, tags in enumerate(part["tags"])])
+            group = (anchor >> np.uint64(32)) % np.uint64(groups)
+            tags = anchor.astype(np.uint32)
+            sent = np.flatnonzero(np.isin(owner.astype(np.int64) << 32 | tags, wanted))
+            order = sent[np.lexsort((tags[sent], group[sent]))]
+            rows = []
+            for number, short, start, count, tag in each_group(*(x[order] for x in (group, owner, at, strings, tags))):
+                bytes_ = data[spread(start, count + WIDTH - 1)]
+                start = start - offsets[short]
+                own, short = np.unique(short, return_inverse=True)
+                rows.append((number, ids[own].tobytes(), keys[own].tobytes(), press.compress(b"".join(
+                    [*(x.astype(np.int32).tobytes() for x in (short, start, count)), tag.tobytes(), bytes_.tobytes()])),
+                    len(tag)))
+            yield pd.DataFrame(rows, columns=["group", "ids", "keys", "pieces", "n"])
 
     def receive(pdf):
         parts = []
@@ -177,7 +227,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                           strings, tags, np.frombuffer(raw, np.uint8, offset=16 * row.n)))
         return repeated_in_group(*map(np.concatenate, zip(*parts)))
 
-    sent = docs.select("doc_id", "key", "data").mapInPandas(
+    sent = docs.join(shared, "key").select("doc_id", "key", "data", "tags").mapInPandas(
         send, "group long, ids binary, keys binary, pieces binary, n long")
     return sent.groupBy("group").applyInPandas(receive, "key long, start long, stop long")
 
@@ -193,7 +243,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
     keyed = docs.select("doc_id", data.alias("data")).withColumn("key", F.xxhash64("doc_id", "data"))
-    spans = find_repeats(keyed.where("doc_id IS NOT NULL")).groupBy("key").agg(
+    # One plan from here on, so that both joins read the same shuffled texts.
+    spans = find_repeats(keyed).groupBy("key").agg(
         F.collect_set(F.col("start") * F.lit(1 << 32) + F.col("stop")).alias("spans"))
 
     def strip(batches):
@@ -212,7 +263,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "n_bytes": pdf["data"].map(len).astype("int64"),
                                 "n_removed": removed, "n_spans": runs, "kept": kept})
 
-    return keyed.join(cut_lineage(spans), "key", "left").select("doc_id", "data", "spans").mapInPandas(
+    return keyed.join(spans, "key", "left").select("doc_id", "data", "spans").mapInPandas(
         strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -69,9 +69,10 @@ def corpus_statistics(docs: DataFrame) -> Corpus:
     pairs = np.ones((128, 128))
     for r in counts.where("item LIKE ' %'").collect():  # at most 128 x 128
         pairs[divmod(int(r["item"]), 128)] += r["n"]
-    words = counts.where(F.col("item").rlike("^[a-z]+$")).orderBy(F.desc("n"), "item").limit(COMMON_WORDS).collect()
+    common = counts.where(F.col("item").rlike("^[a-z]+$")).orderBy(F.desc("n"), "item").limit(COMMON_WORDS)
+    words = common.agg(F.collect_list("item")).first()[0]
     counts.unpersist()
-    return Corpus(np.log(pairs / pairs.sum(axis=1, keepdims=True)), frozenset(r["item"] for r in words))
+    return Corpus(np.log(pairs / pairs.sum(axis=1, keepdims=True)), frozenset(words))
 
 
 def features(text: str, start: int, end: int, corpus: Corpus) -> list[float]:
