@@ -149,7 +149,7 @@ def repeated_in_group(ids, keys, starts, strings, tags, data) -> pd.DataFrame:
 
 
 def shared_anchors(docs: DataFrame, groups: int) -> DataFrame:
-    """Tags (``tags``, packed) of each text's anchors that texts with another id have too."""
+    """Tags (``tags``) of each text's anchors that texts with another id have too."""
     def send(batches):
         press = zstandard.ZstdCompressor(level=3)
         for part in (part for pdf in batches for part in slices(pdf)):
@@ -178,13 +178,14 @@ def shared_anchors(docs: DataFrame, groups: int) -> DataFrame:
         borders = np.flatnonzero(np.concatenate([[True], tags[order[1:]] != tags[order[:-1]]]))
         sizes = np.diff(np.append(borders, len(order)))
         order = order[np.repeat(ids[order[borders]] != ids[order[borders + sizes - 1]], sizes)]
-        order = order[np.argsort(keys[order], kind="stable")]
-        found = [(int(own[0]), np.unique(tag).tobytes()) for _, own, tag in each_group(keys[order], keys[order], tags[order])]
-        return pd.DataFrame(found, columns=["key", "tags"])
+        order = order[np.lexsort((tags[order], keys[order]))]
+        keys, tags = keys[order], tags[order]
+        new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (tags[1:] != tags[:-1])])[:len(order)]
+        return pd.DataFrame({"key": keys[new], "tag": tags[new].view(np.int32)})
 
     sent = docs.mapInPandas(send, "group long, ids binary, keys binary, pieces binary, n long")
-    return (sent.groupBy("group").applyInPandas(receive, "key long, tags binary")
-            .groupBy("key").agg(F.collect_list("tags").alias("tags")))
+    return (sent.groupBy("group").applyInPandas(receive, "key long, tag int")
+            .groupBy("key").agg(F.collect_list("tag").alias("tags")))
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -201,7 +202,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         for part in (part for pdf in batches for part in slices(pdf)):
             ids, keys = part["doc_id"].to_numpy(np.int64), part["key"].to_numpy(np.int64)
             owner, at, strings, anchor, data, offsets = cut_pieces(list(part["data"]))
-            wanted = np.concatenate([np.frombuffer(b"".join(tags), np.uint32).astype(np.int64) | i << 32
+            wanted = np.concatenate([np.asarray(tags, np.int32).view(np.uint32).astype(np.int64) | i << 32
                                      for i, tags in enumerate(part["tags"])])
             group = (anchor >> np.uint64(32)) % np.uint64(groups)
             tags = anchor.astype(np.uint32)
