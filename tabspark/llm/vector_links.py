@@ -107,6 +107,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.98)
     units = (known.where("label IS NOT NULL AND x IS NOT NULL").where(finite).withColumn("largest", largest)
              .where("largest > 0").select("vec_id", "label", scaled.alias("scaled")).withColumn("length", length)
              .select("vec_id", "label", F.transform("scaled", lambda v: v / F.col("length")).alias("unit")))
+    units = cut_lineage(units)  # used twice below
     # Equal vectors are one row with its number of copies.
     classes = cut_lineage(units.groupBy("label", "unit").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")))
