@@ -1,9 +1,10 @@
 """Groups of near copies: candidates from hashed keys, exact links, components.
 
-Rows that share a key are candidates.  Each is compared with one row of its key
-only, by a short bit code, so that a key with very many rows costs no more than
-its rows.  What hangs together then forms a small group, in which all pairs are
-compared exactly.  A large group is cut into blocks, and each pair of blocks is
+Rows that share a key are candidates, and short bit codes tell which of them may
+be near.  Where all rows of a key are much alike, each is compared with one row of
+its key only, which costs no more than its rows.  Where strangers share keys too,
+all rows of a key are compared.  What hangs together then forms a small group, in
+which all pairs are compared exactly.  A large group is cut into blocks, and each pair of blocks is
 a group of its own, so no task gets all of it and no list of pairs is written.
 """
 
@@ -21,6 +22,8 @@ from tabspark.session import cut_lineage
 
 #: Rows and bytes that one block of a group holds, about.
 BLOCK_ROWS, BLOCK_BYTES = 1_000, 12_000_000
+#: Rows of one key whose codes are compared at a time, and rows of many keys that share a task call, about.
+KEY_ROWS, CALL_ROWS = 4_000, 100_000
 
 
 def candidate_links(rows: DataFrame, most_bits: int) -> DataFrame:
@@ -38,6 +41,54 @@ def candidate_links(rows: DataFrame, most_bits: int) -> DataFrame:
             .select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct())
 
 
+def joined_codes(key: np.ndarray, code: np.ndarray, most_bits: int) -> np.ndarray:
+    """First row within reach of each row over rows of its key whose codes differ in
+    at most ``most_bits`` bits.  Rows are sorted by ``key``."""
+    at = np.arange(len(key))
+    root, rest, step = at.copy(), np.searchsorted(key, key, side="right") - at - 1, 0
+    while len(at := at[rest[at] > step]):
+        step += 1
+        a = at[root[at] != root[at + step]]
+        a = a[np.bitwise_count(code[a] ^ code[a + step]).sum(1) <= most_bits]
+        b = a + step
+        while len(a):
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+            apart = root[a] != root[b]
+            a, b = a[apart], b[apart]
+    return root
+
+
+def all_candidate_links(rows: DataFrame, most_bits: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all rows of a key whose codes are near.
+
+    Takes what :func:`candidate_links` takes, but compares every pair of a key.
+    Rows that hang together get one link each, not one for each pair.  A large
+    key is cut into blocks, and each two blocks are compared by a task call.
+    """
+    bins = max(1, ceil((rows.agg(F.sum(F.size("keys"))).first()[0] or 0) / CALL_ROWS))
+    keyed = rows.select("id", "code", F.explode("keys").alias("key"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
+        "key", F.ceil(F.col("n") / KEY_ROWS).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != block)
+    dealt = keyed.join(sizes, "key").withColumn("other", F.explode(F.when(F.col("blocks") > 1, others).otherwise(
+        F.array(F.lit(-1)))))
+    dealt = dealt.select("id", "code", "key", F.when(F.col("other") < 0, F.pmod(F.xxhash64("key"), F.lit(bins)))
+                         .otherwise(F.col("key")).alias("of"), F.least(block, "other").alias("low"),
+                         F.greatest(block, "other").alias("high"))
+
+    def run(pdf):
+        pdf = pdf.sort_values(["key", "id"])
+        ids = pdf["id"].to_numpy()
+        root = joined_codes(pdf["key"].to_numpy(), np.stack(pdf["code"]).view(np.uint64), most_bits)
+        linked = root != np.arange(len(root))
+        return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
+
+    return dealt.groupBy("of", "low", "high").applyInPandas(run, "a long, b long").distinct()
+
+
 def connect(links: DataFrame) -> DataFrame:
     """The smallest id (``group``) that each ``id`` reaches over links (``a``, ``b``).
 

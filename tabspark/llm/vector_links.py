@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.llm.near_groups import candidate_links, linked_components
+from tabspark.llm.near_groups import all_candidate_links, linked_components
 from tabspark.session import cut_lineage
 from tabspark.sources.tables import load
 
@@ -114,7 +114,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.98)
     bits, keys = table_plan(classes.count(), cosine, recall)
     codes = cut_lineage(binary_codes(classes.select("id", "unit", "label"), bits, keys))
     apart = acos(cosine) / pi
-    links = candidate_links(codes, int(BITS * apart + 5 * sqrt(BITS * apart * (1 - apart)) * sqrt(2)))
+    links = all_candidate_links(codes, int(BITS * apart + 5 * sqrt(BITS * apart * (1 - apart)) * sqrt(2)))
     rows = classes.join(codes.select("id", "code", "factor"), "id").withColumn("bytes", F.size("unit") * 8)
     found = linked_components(rows, links, cosine_links(cosine))
 

@@ -52,6 +52,26 @@ def test_odd_vectors(spark):
     assert vector_links.link_vectors(df.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("key_rows", [4000, 50])
+def test_near_pairs_among_alike_strangers_are_found(spark, key_rows, monkeypatch):
+    monkeypatch.setattr(near_groups, "KEY_ROWS", key_rows)
+    # Made up for the test: one label whose vectors all lean the same way, each with one near copy.
+    dice, width, pairs = np.random.default_rng(4), 64, 3000
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=-1, keepdims=True)
+
+    lean = unit(dice.standard_normal(width))
+    first = unit(np.sqrt(0.5) * lean + np.sqrt(0.5) * unit(dice.standard_normal((pairs, width))))
+    aside = dice.standard_normal((pairs, width))
+    aside = unit(aside - (aside * first).sum(1, keepdims=True) * first)
+    second = 0.935 * first + np.sqrt(1 - 0.935 ** 2) * aside
+    rows = [(i + pairs * k, x.tolist(), 1) for k, part in enumerate((first, second)) for i, x in enumerate(part)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    group = {r.vec_id: r.component_id for r in vector_links.link_vectors(df).collect()}
+    assert np.mean([group[i] == group[i + pairs] for i in range(pairs)]) >= 0.97
+
+
 def test_connect_long_chain(spark):
     chain = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.group for r in near_groups.connect(chain).collect()} == {0}
