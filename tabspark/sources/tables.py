@@ -39,6 +39,12 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store Spark reads it from."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(place).isDirectory()
+
+
 def load(spark: SparkSession, data_dir: str, name: str, declared: bool = False) -> DataFrame:
     """Read table ``name`` from ``data_dir``; ``declared`` applies its fixed schema."""
     reader = spark.read

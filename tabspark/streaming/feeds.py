@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tabspark.plans.sales import _LATEST_SQL, latest_versions, validate_shop_days
 from tabspark.session import work_dir
-from tabspark.sources.tables import BASKET_LINES_SCHEMA, SHOP_DAYS_SCHEMA, table_path
+from tabspark.sources.tables import BASKET_LINES_SCHEMA, SHOP_DAYS_SCHEMA, is_folder, table_path
 
 TARGET_COLUMNS = ["store_id", "sale_date", "day_of_week", "sales", "customers", "is_open", "promo",
                   "state_holiday", "school_holiday", "recorded_at"]
@@ -82,11 +82,14 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """The table's files in ``data_dir`` as a stream (new files are picked up
-    on later triggers)."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", os.path.basename(table_path(data_dir, name)))
-            .parquet(data_dir))
+    """The table in ``data_dir`` as a stream, one file or a folder of part files
+    (new files are picked up on later triggers)."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A stream reads folders only, so a single file is picked from the one it is in.
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
 
 
 def upsert_shop_days(spark: SparkSession, data_dir: str, out_dir: str) -> str:

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tabspark.sources.tables import load
 from tabspark.streaming import feeds as S
 from tests.oracle import assert_same
 
@@ -28,3 +29,14 @@ def test_visit_profile_matches_duckdb(spark, sf0001, tmp_path):
     prof = S.basket_visit_stream_profile(spark, sf0001, out)
     assert_same(prof, S.BASKET_VISIT_STREAM_PROFILE_SQL, sf0001, ["basket_lines"])
     assert os.path.isdir(os.path.join(out, "checkpoint"))
+
+
+def test_tables_of_several_part_files_are_streamed(spark, sf0001, tmp_path):
+    for name in ("shop_days", "basket_lines"):
+        load(spark, sf0001, name).repartition(3).write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
+    d = str(tmp_path / "in")
+    out = str(tmp_path / "stream")
+    assert_same(S.shop_days_stream_upsert(spark, d, out), S.SHOP_DAYS_STREAM_UPSERT_SQL, sf0001, ["shop_days"])
+    assert_same(S.store_totals(spark, out), S.SHOP_DAYS_STREAM_STORE_TOTALS_SQL, sf0001, ["shop_days"])
+    assert_same(S.basket_visit_stream_profile(spark, d, str(tmp_path / "basket")), S.BASKET_VISIT_STREAM_PROFILE_SQL,
+                sf0001, ["basket_lines"])
