@@ -1,6 +1,7 @@
-"""Secrets in texts: long random-looking strings, with false alarms removed.
+"""Secrets in texts: random-looking strings and passwords, with false alarms removed.
 
-Every long run of letters and digits is a candidate.  A random forest tells real
+Every long run of letters and digits is a candidate, and so is every value that is
+assigned to a credential's name, however short.  A random forest tells real
 secrets from card numbers, identifiers, file names and the like.  It sees the
 candidate's length, how its characters follow each other compared with the whole
 corpus, how much of it common words cover, whether it is part of a path, and the
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -30,9 +32,11 @@ from tabspark.sources.tables import load
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
 WORD = re.compile(r"[^\W\d_]+")
-#: A value that is assigned to a name like these is taken for a real secret when
-#: findings are labelled without a reviewer.
-ASSIGNED = re.compile(r"""(?i)(token|secret|password|passwd|api[_-]?key|access[_-]?key|credentials?)["']?\s*[:=]\s*["']?$""")
+NAMED = r"""(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key|credentials?)["']?\s*[:=]\s*"""
+#: A value that is assigned to a name like these: up to the closing quote, or else
+#: up to a space, without the punctuation that ends it.
+VALUE = re.compile(NAMED + r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?([^\s"']*[^\s"',;.)\]}]))""")
+ASSIGNED = re.compile(NAMED + r"""(["']?)$""")
 COMMON_WORDS = 5_000
 WORD_SLOTS = 16
 MASK = "[SECRET]"
@@ -75,6 +79,29 @@ def corpus_statistics(docs: DataFrame) -> Corpus:
     return Corpus(np.log(pairs / pairs.sum(axis=1, keepdims=True)), frozenset(words))
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate in order; a run inside an assigned value is part of it."""
+    named = [m.span(m.lastindex) for m in VALUE.finditer(text)]
+    if not named:
+        return [m.span() for m in CANDIDATE.finditer(text)]
+    runs = [m.span() for m in CANDIDATE.finditer(text)]
+    starts = [a for a, _ in named]
+    spans = list(named)
+    for a, b in runs:
+        at = bisect_left(starts, b)  # assigned values from here on start behind the run
+        if not at or named[at - 1][1] <= a:
+            spans.append((a, b))
+    return sorted(spans)
+
+
+def is_assigned(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` is taken for a real secret when findings are
+    labelled without a reviewer: it is assigned to a credential's name, and is not
+    a bare word, which is mostly a type, a variable or prose."""
+    name = ASSIGNED.search(text[max(0, start - 40):start])
+    return bool(name) and (bool(name[1]) or not text[start:end].isalpha())
+
+
 def features(text: str, start: int, end: int, corpus: Corpus) -> list[float]:
     """Numbers that describe the candidate ``text[start:end]`` and its surroundings."""
     found = text[start:end]
@@ -93,7 +120,7 @@ def features(text: str, start: int, end: int, corpus: Corpus) -> list[float]:
         near[zlib.crc32(word.lower().encode("utf-8")) % WORD_SLOTS] = 1.0
     return [float(len(found)), kinds.count("9") / len(found),
             sum(a != b for a, b in zip(kinds, kinds[1:])) / len(found),
-            float(corpus.pairs[codes[:-1], codes[1:]].mean()), covered / len(found), float(path),
+            float(corpus.pairs[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0, covered / len(found), float(path),
             float(bool(re.search(r"[:=]\s*[\"']?$", before))), *near]
 
 
@@ -104,9 +131,9 @@ def labelled_findings(docs: DataFrame, corpus: Corpus, sample_rows: int = 50_000
 
     def start():
         def find(texts):
-            return [[[{"x": features(t, *m.span(), shared.value),
-                       "label": float(bool(ASSIGNED.search(t[max(0, m.start() - 40):m.start()])))}
-                      for m in CANDIDATE.finditer(t)] for t in texts]]
+            return [[[{"x": features(t, *s, shared.value),
+                       "label": float(is_assigned(t, *s))}
+                      for s in candidates(t)] for t in texts]]
         return find
 
     kind = T.ArrayType(T.StructType([T.StructField("x", T.ArrayType(T.DoubleType())), T.StructField("label", T.DoubleType())]))
@@ -136,7 +163,7 @@ class Scanner:
 
     def scan(self, text: str) -> list[tuple[int, int, float]]:
         """Start, end and chance of being a secret of each candidate."""
-        spans = [m.span() for m in CANDIDATE.finditer(text)]
+        spans = candidates(text)
         if not spans or self.forest is None:
             return [(*s, 0.0) for s in spans]
         x = np.array([features(text, *s, self.corpus) for s in spans])

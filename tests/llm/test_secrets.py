@@ -34,6 +34,19 @@ def test_new_secrets_are_found_and_other_numbers_left_alone(spark, scanner):
     assert sum('"[SECRET]"' in texts[i] for i in range(40)) >= 38
 
 
+def test_passwords_of_any_length_and_characters_are_found(spark, scanner):
+    # The credentials below are made up for the test.
+    values = {'my password = "hunter2!" and': "hunter2!", "db_password=Tr0ub4dor&3, of": "Tr0ub4dor&3",
+              'api_key: "abc-def.ghi" the': "abc-def.ghi"}
+    for text, value in values.items():
+        [(start, end, score)] = scanner.scan(text)
+        assert text[start:end] == value and score >= 0.5
+    masked = secrets.mask_secrets(spark.createDataFrame([(t,) for t in values], "text string"), scanner)
+    assert [r.text for r in masked.collect()] == [t.replace(v, "[SECRET]") for t, v in values.items()]
+    assert secrets.candidates("password = 'it is \\'x\\' 1' token: str") == [(12, 25), (34, 37)]
+    assert secrets.candidates('password: "" and token =') == []
+
+
 def test_no_findings_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "plain words only"), (2, None)], "doc_id long, text string")
     for df in (docs, docs.where("false")):
