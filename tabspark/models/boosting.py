@@ -247,11 +247,12 @@ class Booster:
     def fit_groups(self, train: DataFrame, train_groups: Column,
                    evals: dict[str, tuple[DataFrame, Column]] | None = None,
                    metrics: dict[str, Metric] | None = None,
-                   watch: str | None = None) -> dict[int, BoostModel]:
+                   watch: str | None = None, together: bool = False) -> dict[int, BoostModel]:
         """Train one model per group id.  ``train_groups`` is an array<int>
         column naming the groups a training row belongs to; each eval frame
         comes with the same kind of column.  History records per round, group
-        and eval set every metric."""
+        and eval set every metric.  With ``together``, patience counts the rounds
+        since the groups' mean was best, and all groups stop in the same round."""
         spark = train.sparkSession
         checkpoint_dir(spark)
         k = self.k
@@ -271,6 +272,7 @@ class Booster:
         models = {g: BoostModel(self.p, self.features, bases[g], [], None, self.fill) for g in groups}
         best = {g: (0, None) for g in groups}
         since = {g: 0 for g in groups}
+        best_mean, mean_since = None, 0
         active = set(groups)
         tparams = TreeParams(max_depth=self.p.max_depth, min_instances=self.p.min_instances,
                              l2=self.l2, colsample=self.p.colsample, seed=self.p.seed)
@@ -299,6 +301,7 @@ class Booster:
                 frame = self._advance(frame, grown, margins, rnd, active, groups)
                 for n in list(eval_frames):
                     eval_frames[n] = self._advance(eval_frames[n], grown, margins, rnd, active, groups)
+                watched = []
                 for n, ef in eval_frames.items():
                     pred = link(self.p.objective, [F.col(m) for m in margins])
                     scored = ef.where(F.col("_grp").isin(*active)).withColumn("_p", pred)
@@ -310,11 +313,20 @@ class Booster:
                         if n == watch:
                             score = r[first_metric]
                             g = r["_grp"]
+                            watched += [score] if score is not None else []
                             if metrics[first_metric].better(score, best[g][1]):
                                 best[g], since[g] = (rnd, score), 0
                             else:
                                 since[g] += 1
-                if self.p.patience is not None and watch is not None:
+                if together and watched:
+                    mean = sum(watched) / len(watched)
+                    if metrics[first_metric].better(mean, best_mean):
+                        best_mean, mean_since = mean, 0
+                    else:
+                        mean_since += 1
+                    if self.p.patience is not None and mean_since >= self.p.patience:
+                        break
+                elif self.p.patience is not None and watch is not None:
                     active = {g for g in active if since[g] < self.p.patience}
         finally:
             frame.unpersist()

@@ -1,10 +1,12 @@
 """Boosted models: held-out labels stay out, and samples agree between training and checks."""
 
 import random
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from tabspark.models.boosting import Booster, BoostParams, in_sample
+from tabspark.operators.metrics import RMSE
 
 PARAMS = BoostParams(objective="squared", rounds=3, eta=0.5, max_depth=2, subsample=0.6, min_instances=1, seed=4)
 
@@ -36,3 +38,17 @@ def test_one_model_and_its_only_group_share_samples(spark):
     alone = ids.where(in_sample(PARAMS, 2, F.col("id"))).count()
     both = ids.where(in_sample(PARAMS, 2, F.col("id")) & in_sample(PARAMS, 2, F.col("id"), F.lit(0))).count()
     assert alone == both and 200 < alone < 400
+
+
+def test_folds_stop_together_after_the_mean_error_has_turned(spark):
+    dice = random.Random(8)
+    df = spark.createDataFrame([(i, dice.random(), dice.random(), i % 2) for i in range(60)],
+                               "id long, x double, y double, fold int")
+    booster = Booster(replace(PARAMS, rounds=30, patience=2), ["x"], "y", "id")
+    booster.fit_groups(df, F.array(1 - F.col("fold")), {"valid": (df, F.array("fold"))}, {"rmse": RMSE}, together=True)
+    errors = {}
+    for h in booster.history:
+        errors.setdefault(h["round"], []).append(h["rmse"])
+    assert all(len(e) == 2 for e in errors.values())
+    means = [sum(errors[r]) for r in sorted(errors)]
+    assert len(means) < 30 and means.index(min(means)) == len(means) - 3
