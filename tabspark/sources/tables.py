@@ -51,3 +51,13 @@ def load(spark: SparkSession, data_dir: str, name: str, declared: bool = False)
     if declared and name in DECLARED:
         reader = reader.schema(DECLARED[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def load_delimited(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+                   separator: str = ",") -> DataFrame:
+    """Read delimited text with a header line, ``NA`` and empty fields as NULL.
+
+    Types are those of ``schema``, or else inferred by one more pass over the text."""
+    reader = spark.read.options(header=True, sep=separator, escape='"')
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.option("nullValue", "NA").csv(path)
