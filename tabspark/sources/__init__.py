@@ -1 +1 @@
-"""Table sources and sinks: Parquet tables, delimited text, output templates."""
+"""Table sources: Parquet tables and delimited text."""
