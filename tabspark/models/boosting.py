@@ -1,18 +1,17 @@
 """Second-order gradient boosting on Spark.
 
-Each round computes gradients ``g`` and hessians ``h`` of the loss at the
-current margins as columns and grows, level by level, one histogram tree per
-(group, class) with leaf values ``-sum g / sum h`` (Newton steps); see
-:mod:`tabspark.models.hist_trees`.  All class trees of a round, and all groups
-(such as cross-validation folds) trained together, share the same
-aggregations.  Objectives: squared, logistic, Poisson (log link) and softmax.
-
-Margins update through map lookups inside codegen; fitted trees are kept as
-data and score new rows as column expressions.  The training frame is cached
-per round and checkpointed into the shared checkpoint folder every few rounds,
-which bounds recomputation after a lost executor.  Validation sets are scored
-after every round, which gives learning curves, early stopping with patience
-and out-of-bag improvement.
+Rows become blocks of binned features once.  Each level of a round's trees then
+takes one small Spark job: tasks sum first and second derivatives of the loss by
+tree node and bin, and the driver, which sees only these sums, picks the splits
+(see :mod:`tabspark.models.blocks`).  All classes of a softmax model, and all
+groups trained together, such as cross-validation folds, share the same jobs.
+Leaves are Newton steps.  Objectives: squared, logistic, Poisson (log link) and
+softmax.
+
+Validation sets are scored after every ``PACKED`` rounds for each of these
+rounds, which gives learning curves and early stopping with patience.  With
+``out_of_bag``, squared-error models also measure each round on the rows left
+out of its sample.
 """
 
 from __future__ import annotations
@@ -20,20 +19,24 @@ from __future__ import annotations
 import json
 import math
 import os
+import pickle
+import random
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.functions.keys import seeded_uniform
-from tabspark.models.hist_trees import Grown, TreeParams, bin_edges, bins_expr, grow
-from tabspark.models.tree_arrays import add_tree_values, ensemble_margins
+from tabspark.models.blocks import BLOCK_ROWS, PACKED, PRIME, Block, Round, Step
+from tabspark.models.hist_trees import bin_edges
+from tabspark.models.tree_arrays import ensemble_margins
 from tabspark.models.trees import feature_array, tree_expr
 from tabspark.operators.metrics import Metric
-from tabspark.session import checkpoint_dir
+from tabspark.session import cut_lineage
 
 OBJECTIVES = ("squared", "logistic", "poisson", "softmax")
 
@@ -51,15 +54,10 @@ class BoostParams:
     max_bins: int = 32
     seed: int = 0
     patience: int | None = None
-    checkpoint_every: int = 5
     min_hessian: float = 1e-6
     max_step: float | None = None
 
 
-def _margin_cols(k: int) -> list[str]:
-    return [f"_m{i}" for i in range(k)]
-
-
 def softmax_cols(margins: Sequence[Column]) -> list[Column]:
     top = F.greatest(*margins) if len(margins) > 1 else margins[0]
     exps = [F.exp(m - top) for m in margins]
@@ -131,11 +129,6 @@ class BoostModel:
                    d["best_round"], d["fill"])
 
 
-def in_sample(params: BoostParams, rnd: int, key: Column, group: Column | None = None) -> Column:
-    """Whether round ``rnd`` trains on the row; the other rows are out of bag."""
-    return seeded_uniform(f"{params.seed}:{rnd}", key, F.lit(0) if group is None else group) < params.subsample
-
-
 def link(objective: str, margins: list[Column]) -> Column:
     if objective == "softmax":
         return F.array(*softmax_cols(margins))
@@ -147,25 +140,6 @@ def link(objective: str, margins: list[Column]) -> Column:
     return m
 
 
-def _grad_hess(objective: str, y: Column, margins: list[Column], k: int, min_h: float):
-    """Per class (g, h) columns."""
-    if objective == "softmax":
-        probs = softmax_cols(margins)
-        out = []
-        for c in range(k):
-            yc = F.when(y == c, 1.0).otherwise(0.0)
-            out.append((probs[c] - yc, F.greatest(probs[c] * (1.0 - probs[c]), F.lit(min_h))))
-        return out
-    m = margins[0]
-    if objective == "logistic":
-        p = 1.0 / (1.0 + F.exp(-m))
-        return [(p - y, F.greatest(p * (1.0 - p), F.lit(min_h)))]
-    if objective == "poisson":
-        mu = F.exp(m)
-        return [(mu - y, F.greatest(mu, F.lit(min_h)))]
-    return [(m - y, F.lit(1.0))]
-
-
 class Booster:
     """Fit boosted models on a frame with named feature columns.
 
@@ -177,7 +151,7 @@ class Booster:
     """
 
     def __init__(self, params: BoostParams, features: Sequence[str], label: str, key: str,
-                 weight: str | None = None, fill: float = 0.0, l2: float = 1.0):
+                 weight: str | None = None, fill: float = 0.0, l2: float = 1.0, out_of_bag: bool = False):
         if params.objective not in OBJECTIVES:
             raise ValueError(params.objective)
         self.p = params
@@ -189,8 +163,9 @@ class Booster:
         self.l2 = l2
         self.history: list[dict] = []
         self.best: dict[int, tuple[int, float | None]] = {}
-        self._release: list[DataFrame] = []
-        self._evals_open: dict = {}
+        self.out_of_bag = out_of_bag
+        #: By group, how much each round improved the mean squared error out of its bag.
+        self.improvement: dict[int, list[float]] = {}
 
     @property
     def k(self) -> int:
@@ -218,19 +193,9 @@ class Booster:
         return found
 
     def _prepare(self, df: DataFrame, groups: Column) -> DataFrame:
-        x = feature_array(self.features, self.fill)
-        cols = [F.col(self.key).alias("_key"), F.col(self.label).cast("double").alias("_y"),
-                (F.col(self.weight).cast("double") if self.weight else F.lit(1.0)).alias("_wt"),
-                F.explode(groups).alias("_grp"), x.alias("_x")]
-        return df.select(*cols)
-
-    def _start(self, rows: DataFrame, bases: dict[int, list[float]], edges) -> DataFrame:
-        """Add bins and the starting margins of each row's group."""
-        out = rows.withColumn("_bins", bins_expr(F.col("_x"), edges))
-        for c in range(self.k):
-            start = F.create_map(*chain.from_iterable((F.lit(g), F.lit(float(b[c]))) for g, b in bases.items()))
-            out = out.withColumn(f"_m{c}", F.coalesce(F.try_element_at(start, F.col("_grp")), F.lit(0.0)))
-        return out
+        return df.select(F.pmod(F.xxhash64(self.key), F.lit(PRIME)).alias("_hash"), F.col(self.label).cast("double").alias("_y"),
+                         (F.col(self.weight).cast("double") if self.weight else F.lit(1.0)).alias("_wt"),
+                         groups.cast("array<int>").alias("_groups"), feature_array(self.features, self.fill).alias("_x"))
 
     def fit(self, train: DataFrame, evals: dict[str, DataFrame] | None = None,
             metrics: dict[str, Metric] | None = None, watch: str | None = None) -> BoostModel:
@@ -253,150 +218,211 @@ class Booster:
         comes with the same kind of column.  History records per round, group
         and eval set every metric.  With ``together``, patience counts the rounds
         since the groups' mean was best, and all groups stop in the same round."""
-        spark = train.sparkSession
-        checkpoint_dir(spark)
-        k = self.k
         metrics = metrics or {"default": default_metric(self.p.objective)}
         evals = evals or {}
-        watch = watch or (next(iter(evals)) if evals else None)
-        first_metric = next(iter(metrics))
-        raw = self._prepare(train, train_groups)
-        bases = self._bases(raw)
-        edges = bin_edges(raw, self.features, self.p.max_bins)
-        # the binned frames are checkpointed once, so every level's job plans
-        # over a short lineage and a lost executor recomputes nothing upstream
-        frame = _cut(self._start(raw, bases, edges))
-        groups = sorted(bases)
-        eval_frames = {n: _cut(self._start(self._prepare(e, g), bases, edges)) for n, (e, g) in evals.items()}
-        self._evals_open = eval_frames
-        models = {g: BoostModel(self.p, self.features, bases[g], [], None, self.fill) for g in groups}
-        best = {g: (0, None) for g in groups}
-        since = {g: 0 for g in groups}
-        best_mean, mean_since = None, 0
-        active = set(groups)
-        tparams = TreeParams(max_depth=self.p.max_depth, min_instances=self.p.min_instances,
-                             l2=self.l2, colsample=self.p.colsample, seed=self.p.seed)
-        margins = [f"_m{c}" for c in range(k)]
+        watch = watch or next(iter(evals), None)
+        rows = self._prepare(train, train_groups)
+        bases = self._bases(rows.select("_y", F.explode("_groups").alias("_grp")))
+        edges = bin_edges(rows, self.features, self.p.max_bins)
+        count = max(bases, default=0) + 1
+        base = np.array([m for g in range(count) for m in bases.get(g, [0.0] * self.k)])
+        frames = {n: _blocks(self._prepare(e, g), edges, count) for n, (e, g) in evals.items()}
+        blocks = _blocks(rows, edges, count)
+        packed = blocks.rdd.map(lambda row: bytes(row[0])).persist(StorageLevel.MEMORY_AND_DISK)
+        step = Step(uuid.uuid4().hex, self.p, self.k, base, [], [],
+                    np.cumsum([0] + [len(e) + 1 for e in edges]), out_of_bag=self.out_of_bag)
+        stops = _Stops(metrics, watch, self.p.patience, together, sorted(bases))
+        gains: list[np.ndarray] = []
+        done: list[Round] = []
         try:
-            for rnd in range(1, self.p.rounds + 1):
-                if not active:
-                    break
-                gh = _grad_hess(self.p.objective, F.col("_y"), [F.col(m) for m in margins], k,
-                                self.p.min_hessian)
-                per_class = F.array(*[F.struct(F.lit(c).alias("c"), g.alias("g"),
-                                               (h * F.col("_wt")).alias("h"))
-                                      for c, (g, h) in enumerate(gh)])
-                rows = frame.where(F.col("_grp").isin(*active)) if len(active) < len(groups) else frame
-                if self.p.subsample < 1.0:
-                    rows = rows.where(in_sample(self.p, rnd, F.col("_key"), F.col("_grp")))
-                grow_in = rows.select(F.col("_grp"), "_bins", F.inline(per_class)).select(
-                    (F.col("_grp") * k + F.col("c")).alias("_model"), "_bins",
-                    F.col("g").alias("_g"), F.col("h").alias("_h"))
-                tparams.seed = self.p.seed * 1000 + rnd
-                grown = grow(grow_in, len(self.features), tparams, edges, n_models=len(active) * k)
-                if self.p.max_step is not None:
-                    grown = _clip_grown(grown, self.p.max_step)
-                for g in active:
-                    models[g].trees.append([grown.trees.get(g * k + c, {"v": 0.0}) for c in range(k)])
-                frame = self._advance(frame, grown, margins, rnd, active, groups)
-                for n in list(eval_frames):
-                    eval_frames[n] = self._advance(eval_frames[n], grown, margins, rnd, active, groups)
-                watched = []
-                for n, ef in eval_frames.items():
-                    pred = link(self.p.objective, [F.col(m) for m in margins])
-                    scored = ef.where(F.col("_grp").isin(*active)).withColumn("_p", pred)
-                    res = _evaluate(scored, metrics)
-                    for r in res:
-                        rec = {"round": rnd, "group": r["_grp"], "eval": n}
-                        rec.update({mn: r[mn] for mn in metrics})
-                        self.history.append(rec)
-                        if n == watch:
-                            score = r[first_metric]
-                            g = r["_grp"]
-                            watched += [score] if score is not None else []
-                            if metrics[first_metric].better(score, best[g][1]):
-                                best[g], since[g] = (rnd, score), 0
-                            else:
-                                since[g] += 1
-                if together and watched:
-                    mean = sum(watched) / len(watched)
-                    if metrics[first_metric].better(mean, best_mean):
-                        best_mean, mean_since = mean, 0
-                    else:
-                        mean_since += 1
-                    if self.p.patience is not None and mean_since >= self.p.patience:
-                        break
-                elif self.p.patience is not None and watch is not None:
-                    active = {g for g in active if since[g] < self.p.patience}
+            while len(done) < self.p.rounds and stops.active:
+                while len(step.recent) < PACKED and len(done) < self.p.rounds:
+                    done.append(self._grow(packed, step, stops.active, gains))
+                    step.recent.append(done[-1])
+                for name, frame in frames.items():
+                    stops.records += _scored(frame, step, name, metrics, len(done) - len(step.recent), self.p.objective)
+                if len(step.recent) == PACKED:
+                    step.packed.append(train.sparkSession.sparkContext.broadcast(step.recent))
+                    step.recent = []
+                stops.update(len(done))
+            if self.out_of_bag and done:
+                step.open = np.full((len(base), 2), -1)
+                gains.append(_summed(packed, step)[1])
         finally:
-            frame.unpersist()
-            for ef in eval_frames.values():
-                ef.unpersist()
-            for old in self._release:
-                old.unpersist()
-            self._release = []
-        self.best = best
-        if watch is not None and self.p.patience is not None:
-            for g in groups:
-                models[g].best_round = best[g][0] or len(models[g].trees)
+            packed.unpersist()
+            for part in step.packed:
+                part.unpersist()
+        self.history, self.best = stops.history, stops.best
+        self.improvement = {g: [float(gain / max(n, 1)) for gain, n in (s[g] for s in gains[1:])] for g in bases}
+        models = {}
+        for g in sorted(bases):
+            trees = [[_as_dict(r, g * self.k + c, edges) for c in range(self.k)] for r in done[:stops.last.get(g, len(done))]]
+            chosen = (stops.best[g][0] or len(trees)) if watch is not None and self.p.patience is not None else None
+            models[g] = BoostModel(self.p, self.features, bases[g], trees, chosen, self.fill)
         return models
 
-    def _advance(self, frame: DataFrame, grown: Grown, margins: list[str], rnd: int,
-                 active: set, groups: list[int]) -> DataFrame:
-        """Add this round's trees to the margins (vectorised routing in tasks);
-        the new frame is cached, and checkpointed every few rounds."""
-        k = len(margins)
-        table = [[grown.trees.get(g * k + c) if g in active else None for c in range(k)]
-                 for g in range(max(groups) + 1)]
-        nxt = add_tree_values(frame, "_x", "_grp", table, margins, self.p.eta, add_to=True)
-        if rnd % self.p.checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            nxt.count()
-        frame.unpersist()
-        return nxt
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` from a cached copy, so its plan runs once."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
-
-def _evaluate(scored: DataFrame, metrics: dict[str, Metric]) -> list[dict]:
-    """Every metric per group: plain aggregates in one pass, frame metrics
-    (such as AUC) in their own jobs."""
+    def _grow(self, packed, step: Step, active: set[int], gains: list) -> Round:
+        """Grow one tree per class and active group, level by level."""
+        p, models = self.p, [g * self.k + c for g in sorted(active) for c in range(self.k)]
+        number = len(step.packed) * PACKED + len(step.recent) + 1
+        tree = step.growing = Round.empty(len(step.base), p.max_depth)
+        feature_of = np.repeat(np.arange(len(self.features)), np.diff(step.offsets))
+        tried = np.ones((len(step.base), len(self.features)), bool)
+        if p.colsample < 1:
+            dice = np.random.default_rng([p.seed, number])
+            wanted = max(1, round(p.colsample * len(self.features)))
+            tried = dice.random(tried.shape).argsort(axis=1) < wanted
+        leaves = [(m, 1) for m in models]
+        for depth in range(p.max_depth):
+            step.depth, step.open = depth, np.full(tree.feature.shape, -1)
+            for i, place in enumerate(leaves):
+                step.open[place] = i
+            sums, better = _summed(packed, step)
+            if depth == 0:
+                gains.append(better)
+            owner = [m for m, _ in leaves]
+            at, left, whole = _best_splits(sums.astype(float), step.offsets, tried[owner][:, feature_of], p.min_instances, self.l2)
+            following = []
+            for i, (m, node) in enumerate(leaves):
+                if depth == 0:
+                    tree.value[m, 1] = self._leaf(whole[:, i])
+                if at[i] < 0:
+                    continue
+                by = feature_of[at[i]]
+                tree.feature[m, node], tree.cut[m, node] = by, at[i] - step.offsets[by]
+                for child, part in ((2 * node, left[:, i]), (2 * node + 1, whole[:, i] - left[:, i])):
+                    tree.value[m, child] = self._leaf(part)
+                    if part[2] >= 2 * p.min_instances:
+                        following.append((m, child))
+            leaves = following
+            if not leaves:
+                break
+        return tree
+
+    def _leaf(self, sums: np.ndarray) -> float:
+        value = -sums[0] / (sums[1] + self.l2) if sums[1] + self.l2 > 0 else 0.0
+        limit = self.p.max_step
+        return float(value if limit is None else min(max(value, -limit), limit))
+
+
+class _Stops:
+    """Follows the scores of the watched set and says which groups go on."""
+
+    def __init__(self, metrics: dict[str, Metric], watch: str | None, patience: int | None, together: bool, groups: list[int]):
+        self.first, self.metric = next(iter(metrics.items()))
+        self.watch, self.patience, self.together = watch, patience, together
+        self.active, self.last = set(groups), {}
+        self.records: list[dict] = []
+        self.history: list[dict] = []
+        self.best: dict[int, tuple[int, float | None]] = {g: (0, None) for g in groups}
+        self.best_mean: tuple[int, float | None] = 0, None
+        self.seen = 0
+
+    def update(self, rounds: int) -> None:
+        """Take in the records up to ``rounds``, those of each round together."""
+        by_round: dict[int, list[dict]] = {}
+        for r in sorted(self.records, key=lambda r: (r["round"], r["group"])):
+            by_round.setdefault(r["round"], []).append(r)
+        self.records = []
+        for number in range(self.seen + 1, rounds + 1):
+            kept = [r for r in by_round.get(number, []) if r["group"] in self.active]
+            self.history += kept
+            watched = [(r["group"], r[self.first]) for r in kept if r["eval"] == self.watch and r[self.first] is not None]
+            for g, score in watched:
+                if self.metric.better(score, self.best[g][1]):
+                    self.best[g] = number, score
+            if watched and self.metric.better(mean := sum(s for _, s in watched) / len(watched), self.best_mean[1]):
+                self.best_mean = number, mean
+            if self.patience is None or self.watch is None:
+                continue
+            late = {g for g in self.active if number - (self.best_mean if self.together else self.best[g])[0] >= self.patience}
+            self.last |= dict.fromkeys(late, number)
+            self.active = self.active - late
+        self.seen = rounds
+
+
+def _blocks(rows: DataFrame, edges: list[list[float]], groups: int) -> DataFrame:
+    """Checkpointed blocks of ``rows``, spread over all cores."""
+    kind = np.uint8 if max(map(len, edges), default=0) < 256 else np.uint16
+
+    def run(batches):
+        for whole in batches:
+            for at in range(0, whole.num_rows, BLOCK_ROWS):
+                part = whole.slice(at, BLOCK_ROWS)
+                hashes, label, weight, member, x = part.columns
+                x = x.flatten().to_numpy().reshape(part.num_rows, -1)
+                bins = np.stack([np.searchsorted(e, x[:, i]) for i, e in enumerate(edges)], axis=1).astype(kind)
+                of = np.zeros((part.num_rows, groups), bool)
+                sizes = np.diff(member.offsets.to_numpy())
+                of[np.repeat(np.arange(part.num_rows), sizes), member.flatten().to_numpy()] = True
+                block = Block(uuid.uuid4().hex, bins, label.to_numpy(), weight.to_numpy(), hashes.to_numpy(), of)
+                yield pa.RecordBatch.from_pydict({"block": [pickle.dumps(block, 5)]})
+
+    spread = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    return cut_lineage(rows.where("_y IS NOT NULL").repartition(spread, "_hash").mapInArrow(run, "block binary"))
+
+
+def _summed(packed, step: Step) -> tuple[np.ndarray, np.ndarray]:
+    def add(a, b):
+        return a[0] + b[0], a[1] + b[1]
+
+    return packed.mapPartitions(step.sums).treeReduce(add, depth=1 if packed.getNumPartitions() <= 64 else 2)
+
+
+def _best_splits(sums: np.ndarray, offsets: np.ndarray, tried: np.ndarray, least: int, l2: float):
+    """For each node, the last bin of the best left side (-1 if no split helps), its sums, and those of the node."""
+    first = np.repeat(offsets[:-1], np.diff(offsets))
+    running = np.concatenate([np.zeros((*sums.shape[:2], 1)), sums.cumsum(axis=2)], axis=2)
+    whole = running[:, :, offsets[1]]
+    left = running[:, :, 1:] - running[:, :, first]
+    right = whole[:, :, None] - left
+
+    def score(part):
+        return part[0] ** 2 / np.maximum(part[1] + l2, 1e-12)
+
+    gain = score(left) + score(right) - score(whole)[:, None]
+    gain[~tried | (left[2] < least - 0.5) | (right[2] < least - 0.5)] = -1
+    gain[:, offsets[1:] - 1] = -1
+    best = gain.argmax(axis=1)
+    node = np.arange(len(best))
+    return np.where(gain[node, best] > 1e-9 * score(whole) + 1e-12, best, -1), left[:, node, best], whole
+
+
+def _scored(frame: DataFrame, step: Step, name: str, metrics: dict[str, Metric], since: int, objective: str) -> list[dict]:
+    """Every metric by round and group on the rows of ``frame``, from round ``since`` on."""
+    def run(batches):
+        for batch in batches:
+            for number, group, label, made in step.staged((b.as_py() for b in batch.column(0)), since):
+                n = len(label)
+                yield pa.RecordBatch.from_pydict({
+                    "_round": pa.array(np.full(n, number), pa.int32()), "_grp": pa.array(np.full(n, group), pa.int32()),
+                    "_y": label, "_p": pa.array(list(made)) if made.ndim > 1 else made})
+
+    kind = "array<double>" if objective == "softmax" else "double"
+    scored = frame.mapInArrow(run, f"_round int, _grp int, _y double, _p {kind}")
+    return [{"round": r, "group": g, "eval": name} | values for (r, g), values in _evaluate(scored, metrics).items()]
+
+
+def _evaluate(scored: DataFrame, metrics: dict[str, Metric]) -> dict[tuple[int, int], dict]:
+    """Plain aggregates in one pass, metrics of whole frames (such as AUC) in their own jobs."""
+    by, out = ["_round", "_grp"], {}
     plain = {n: m for n, m in metrics.items() if m.frame_fn is None}
-    out: dict = {}
     if plain:
-        aggs = [m.aggregate(F.col("_y"), F.col("_p")).alias(n) for n, m in plain.items()]
-        for r in scored.groupBy("_grp").agg(*aggs).collect():
-            out.setdefault(r["_grp"], {"_grp": r["_grp"]}).update({n: r[n] for n in plain})
+        for r in scored.groupBy(*by).agg(*[m.aggregate(F.col("_y"), F.col("_p")).alias(n) for n, m in plain.items()]).collect():
+            out.setdefault((r["_round"], r["_grp"]), {}).update({n: r[n] for n in plain})
     for n, m in metrics.items():
-        if m.frame_fn is None:
-            continue
-        for r in m.frame_fn(scored, "_y", "_p", ["_grp"]).collect():
-            out.setdefault(r["_grp"], {"_grp": r["_grp"]})[n] = r[m.name]
-    return [v for v in out.values() if all(k in v for k in metrics)]
-
-
-def _clip_grown(grown: Grown, limit: float) -> Grown:
-    leaves = {k: max(-limit, min(limit, v)) for k, v in grown.leaves.items()}
-    for t in grown.trees.values():
-        _clip(t, limit)
-    return Grown(grown.splits, leaves, grown.trees, grown.depth)
-
-
-def _clip(tree: dict, limit: float) -> None:
-    if "v" in tree:
-        tree["v"] = max(-limit, min(limit, tree["v"]))
-    else:
-        _clip(tree["l"], limit)
-        _clip(tree["r"], limit)
+        if m.frame_fn is not None:
+            for r in m.frame_fn(scored, "_y", "_p", by).collect():
+                out.setdefault((r["_round"], r["_grp"]), {})[n] = r[m.name]
+    return {k: v for k, v in out.items() if len(v) == len(metrics)}
+
+
+def _as_dict(tree: Round, model: int, edges: list[list[float]], node: int = 1) -> dict:
+    by = int(tree.feature[model, node])
+    if by < 0:
+        return {"v": float(tree.value[model, node])}
+    return {"f": by, "t": edges[by][tree.cut[model, node]], "l": _as_dict(tree, model, edges, 2 * node),
+            "r": _as_dict(tree, model, edges, 2 * node + 1)}
 
 
 def history_frame(spark, booster: Booster) -> DataFrame:

@@ -3,9 +3,12 @@
 import random
 from dataclasses import replace
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tabspark.models.boosting import Booster, BoostParams, in_sample
+from tabspark.models.blocks import PRIME, sampled
+from tabspark.models.boosting import Booster, BoostParams, default_metric
 from tabspark.operators.metrics import RMSE
 
 PARAMS = BoostParams(objective="squared", rounds=3, eta=0.5, max_depth=2, subsample=0.6, min_instances=1, seed=4)
@@ -33,11 +36,34 @@ def test_own_label_never_changes_own_score(spark):
     assert sum((before[i] - y[i]) ** 2 for i in y) < 0.5 * sum((mean - y[i]) ** 2 for i in y)
 
 
-def test_one_model_and_its_only_group_share_samples(spark):
-    ids = spark.range(500)
-    alone = ids.where(in_sample(PARAMS, 2, F.col("id"))).count()
-    both = ids.where(in_sample(PARAMS, 2, F.col("id")) & in_sample(PARAMS, 2, F.col("id"), F.lit(0))).count()
-    assert alone == both and 200 < alone < 400
+def test_samples_have_their_share_and_differ_by_round_and_group():
+    hashes = np.random.default_rng(1).integers(0, PRIME, 5000)
+    first, again, later, other = (sampled(hashes, 4, n, g, 0.6) for n, g in [(2, 0), (2, 0), (3, 0), (2, 1)])
+    assert (first == again).all() and 0.55 < first.mean() < 0.65
+    assert 0.3 < (first & later).mean() < 0.42 and 0.3 < (first & other).mean() < 0.42
+
+
+@pytest.mark.parametrize("objective", ["squared", "logistic", "poisson", "softmax"])
+def test_every_objective_learns_and_scores_as_it_was_trained(spark, objective):
+    dice = random.Random(3)
+    made = [(i, dice.random(), dice.random()) for i in range(400)]
+    df = spark.createDataFrame([(i, a, b, int(a > 0.4) + int(a > 0.4 and b > 0.7)) for i, a, b in made], "id long, a double, b double, y int")
+    df = df.withColumn("y", F.least("y", F.lit(1))) if objective == "logistic" else df
+    params = BoostParams(objective=objective, num_class=3, rounds=30, eta=0.3, max_depth=3, subsample=0.8, colsample=0.5, seed=1)
+    booster = Booster(params, ["a", "b"], "y", "id")
+    metric = default_metric(objective)
+    model = booster.fit(df, {"same": df}, {"m": metric})
+    curve = [h["m"] for h in booster.history]
+    assert len(curve) == 30 and curve[-1] < curve[0] and curve[-1] < {"poisson": 0.7}.get(objective, 0.25)
+    assert metric.evaluate(model.transform(df, "p"), "y", "p") == pytest.approx(curve[-1])
+
+
+def test_out_of_bag_rows_tell_when_to_stop(spark):
+    dice = random.Random(6)
+    df = spark.createDataFrame([(i, dice.random(), dice.random()) for i in range(100)], "id long, x double, y double")  # noise only
+    booster = Booster(replace(PARAMS, rounds=40), ["x"], "y", "id", out_of_bag=True)
+    booster.fit(df)
+    assert len(booster.improvement[0]) == 40 and sum(booster.improvement[0][20:]) < 0
 
 
 def test_folds_stop_together_after_the_mean_error_has_turned(spark):
