@@ -106,6 +106,8 @@ _margins: dict[tuple[str, str, str], tuple[int, np.ndarray]] = {}
 
 def _remembered(fit: str, use: str, block: Block, base: np.ndarray, eta: float, history: Sequence[Round]) -> np.ndarray:
     """Margins (rows x models) of a block after all rounds of ``history``."""
+    if not eta:  # trees that are grown independently of each other
+        return np.repeat(base[None], len(block.label), axis=0)
     if sum(m.nbytes for _, m in _margins.values()) > REMEMBERED or any(key[0] != fit for key in _margins):
         _margins.clear()
     done, margins = _margins.get((fit, use, block.name), (0, None))
@@ -131,6 +133,7 @@ class Step:
     growing: Round | None = None
     depth: int = 0
     open: np.ndarray | None = None  # number of each node that may be split, by model and node, or -1
+    tried: np.ndarray | None = None  # whether a model's tree may use a feature
     out_of_bag: bool = False
 
     def history(self) -> list[Round]:
@@ -171,8 +174,9 @@ class Step:
             here = number >= 0
             if not here.any():
                 continue
-            at = (places[here] + number[here, None] * bins).ravel()
-            width, weight = places.shape[1], block.weight[rows][here]
+            columns = np.flatnonzero(self.tried[model])
+            at = (places[np.ix_(here, columns)] + number[here, None] * bins).ravel()
+            width, weight = len(columns), block.weight[rows][here]
             total[0] += np.bincount(at, np.repeat(g[here, c] * weight, width), total.shape[1])
             if self.params.objective != "squared" or (weight != 1).any():
                 total[1] += np.bincount(at, np.repeat(h[here, c] * weight, width), total.shape[1])

@@ -32,7 +32,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.models.blocks import BLOCK_ROWS, PACKED, PRIME, Block, Round, Step
-from tabspark.models.hist_trees import bin_edges
 from tabspark.models.tree_arrays import ensemble_margins
 from tabspark.models.trees import feature_array, tree_expr
 from tabspark.operators.metrics import Metric
@@ -56,6 +55,9 @@ class BoostParams:
     patience: int | None = None
     min_hessian: float = 1e-6
     max_step: float | None = None
+    #: Features tried at each node, and cuts drawn at random for each of them (0: all cuts).
+    node_colsample: float = 1.0
+    random_cuts: int = 0
 
 
 def softmax_cols(margins: Sequence[Column]) -> list[Column]:
@@ -226,8 +228,8 @@ class Booster:
         edges = bin_edges(rows, self.features, self.p.max_bins)
         count = max(bases, default=0) + 1
         base = np.array([m for g in range(count) for m in bases.get(g, [0.0] * self.k)])
-        frames = {n: _blocks(self._prepare(e, g), edges, count) for n, (e, g) in evals.items()}
-        blocks = _blocks(rows, edges, count)
+        frames = {n: _blocks(self._prepare(e, g), edges, len(base), count) for n, (e, g) in evals.items()}
+        blocks = _blocks(rows, edges, len(base), count)
         packed = blocks.rdd.map(lambda row: bytes(row[0])).persist(StorageLevel.MEMORY_AND_DISK)
         step = Step(uuid.uuid4().hex, self.p, self.k, base, [], [],
                     np.cumsum([0] + [len(e) + 1 for e in edges]), out_of_bag=self.out_of_bag)
@@ -268,10 +270,11 @@ class Booster:
         tree = step.growing = Round.empty(len(step.base), p.max_depth)
         feature_of = np.repeat(np.arange(len(self.features)), np.diff(step.offsets))
         tried = np.ones((len(step.base), len(self.features)), bool)
+        dice = np.random.default_rng([p.seed, number])
         if p.colsample < 1:
-            dice = np.random.default_rng([p.seed, number])
             wanted = max(1, round(p.colsample * len(self.features)))
             tried = dice.random(tried.shape).argsort(axis=1) < wanted
+        step.tried = tried
         leaves = [(m, 1) for m in models]
         for depth in range(p.max_depth):
             step.depth, step.open = depth, np.full(tree.feature.shape, -1)
@@ -280,8 +283,13 @@ class Booster:
             sums, better = _summed(packed, step)
             if depth == 0:
                 gains.append(better)
-            owner = [m for m, _ in leaves]
-            at, left, whole = _best_splits(sums.astype(float), step.offsets, tried[owner][:, feature_of], p.min_instances, self.l2)
+            allowed = tried[[m for m, _ in leaves]]
+            if p.node_colsample < 1:
+                allowed = allowed & (dice.random(allowed.shape).argsort(axis=1) < max(1, p.node_colsample * allowed.shape[1]))
+            allowed = allowed[:, feature_of]
+            if p.random_cuts:
+                allowed &= _random_cuts(sums[2], step.offsets, p.random_cuts, dice)
+            at, left, whole = _best_splits(sums.astype(float), step.offsets, allowed, p.min_instances, self.l2)
             following = []
             for i, (m, node) in enumerate(leaves):
                 if depth == 0:
@@ -305,6 +313,20 @@ class Booster:
         return float(value if limit is None else min(max(value, -limit), limit))
 
 
+def bin_edges(df: DataFrame, features: Sequence[str], max_bins: int = 32, x_col: str = "_x") -> list[list[float]]:
+    """Per feature, at most ``max_bins - 1`` ascending cut values from
+    approximate quantiles (one aggregation over all features)."""
+    probs = [i / max_bins for i in range(1, max_bins)]
+    aggs = [F.percentile_approx(F.col(x_col)[i], probs, 10_000).alias(f"q{i}")
+            for i in range(len(features))]
+    row = df.agg(*aggs).first()
+    edges = []
+    for i in range(len(features)):
+        vals = sorted({float(v) for v in (row[f"q{i}"] or []) if v is not None})
+        edges.append(vals)
+    return edges
+
+
 class _Stops:
     """Follows the scores of the watched set and says which groups go on."""
 
@@ -341,8 +363,12 @@ class _Stops:
         self.seen = rounds
 
 
-def _blocks(rows: DataFrame, edges: list[list[float]], groups: int) -> DataFrame:
-    """Checkpointed blocks of ``rows``, spread over all cores."""
+#: Features of all rows and models together that are worth a task of their own.
+TASK_CELLS = 2_000_000
+
+
+def _blocks(rows: DataFrame, edges: list[list[float]], models: int, groups: int) -> DataFrame:
+    """Checkpointed blocks of ``rows``, spread over all cores if there is enough work for them."""
     kind = np.uint8 if max(map(len, edges), default=0) < 256 else np.uint16
 
     def run(batches):
@@ -358,7 +384,8 @@ def _blocks(rows: DataFrame, edges: list[list[float]], groups: int) -> DataFrame
                 block = Block(uuid.uuid4().hex, bins, label.to_numpy(), weight.to_numpy(), hashes.to_numpy(), of)
                 yield pa.RecordBatch.from_pydict({"block": [pickle.dumps(block, 5)]})
 
-    spread = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    most = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    spread = min(most, rows.count() * len(edges) * models // TASK_CELLS + 1)
     return cut_lineage(rows.where("_y IS NOT NULL").repartition(spread, "_hash").mapInArrow(run, "block binary"))
 
 
@@ -369,11 +396,27 @@ def _summed(packed, step: Step) -> tuple[np.ndarray, np.ndarray]:
     return packed.mapPartitions(step.sums).treeReduce(add, depth=1 if packed.getNumPartitions() <= 64 else 2)
 
 
+def _random_cuts(rows: np.ndarray, offsets: np.ndarray, cuts: int, dice: np.random.Generator) -> np.ndarray:
+    """By node and bin, whether one of ``cuts`` draws for each feature, within the range of the node's rows, took it."""
+    running = rows.cumsum(axis=1)
+    whole = running[:, offsets[1] - 1][:, None]
+    within = running - np.repeat(whole * np.arange(len(offsets) - 1), np.diff(offsets), axis=1)
+    least = offsets[:-1] + np.add.reduceat(within < 0.5, offsets[:-1], axis=1)
+    width = np.add.reduceat((within > 0.5) & (within < whole - 0.5), offsets[:-1], axis=1)
+    taken = np.zeros(rows.shape, bool)
+    for _ in range(cuts):
+        at = least + (dice.random(least.shape) * width).astype(int)
+        node, feature = np.nonzero(width)
+        taken[node, at[node, feature]] = True
+    return taken
+
+
 def _best_splits(sums: np.ndarray, offsets: np.ndarray, tried: np.ndarray, least: int, l2: float):
     """For each node, the last bin of the best left side (-1 if no split helps), its sums, and those of the node."""
     first = np.repeat(offsets[:-1], np.diff(offsets))
     running = np.concatenate([np.zeros((*sums.shape[:2], 1)), sums.cumsum(axis=2)], axis=2)
-    whole = running[:, :, offsets[1]]
+    node, one = np.arange(len(tried)), first[tried.argmax(axis=1)]  # any feature that was summed has all rows
+    whole = running[:, node, offsets[np.searchsorted(offsets, one, "right")]] - running[:, node, one]
     left = running[:, :, 1:] - running[:, :, first]
     right = whole[:, :, None] - left
 
@@ -384,7 +427,6 @@ def _best_splits(sums: np.ndarray, offsets: np.ndarray, tried: np.ndarray, least
     gain[~tried | (left[2] < least - 0.5) | (right[2] < least - 0.5)] = -1
     gain[:, offsets[1:] - 1] = -1
     best = gain.argmax(axis=1)
-    node = np.arange(len(best))
     return np.where(gain[node, best] > 1e-9 * score(whole) + 1e-12, best, -1), left[:, node, best], whole
 
 
