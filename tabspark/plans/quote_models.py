@@ -28,7 +28,7 @@ from tabspark.sources.tables import load
 log = logging.getLogger(__name__)
 
 RAW_REPLACED = ["original_quote_date", "field9", "field10", "sales_field8"]
-EARLY_STOP = BoostParams(objective="logistic", rounds=45, eta=0.023, max_depth=4, subsample=0.83,
+EARLY_STOP = BoostParams(objective="logistic", rounds=2000, eta=0.023, max_depth=6, subsample=0.83,
                          colsample=0.77, min_instances=5, seed=7, patience=40)
 
 
