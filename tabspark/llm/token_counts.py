@@ -9,7 +9,6 @@ go through the merges.
 from __future__ import annotations
 
 import json
-import unicodedata
 from functools import lru_cache
 
 import regex
@@ -24,6 +23,9 @@ from tabspark.sources.tables import load
 #: Counts of merged words that a task remembers before it starts afresh.
 REMEMBERED = 250_000
 
+#: Letters other than Latin ones, punctuation and ideographs.
+RARE = regex.compile(r"[^\u0000-\u02ff\u2010-\u205e\u4e00-\u9fa5]")
+
 
 def whole_tokens(tokenizer_json: str) -> set[str]:
     """Words that encode to exactly one token, of those the vocabulary holds."""
@@ -78,7 +80,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, text: str = "text", out:
 
     def start():
         source, whole = shared.value
-        spec, counts = json.loads(source), _word_counts(source, whole)
+        spec, counts, normalizer = json.loads(source), _word_counts(source, whole), Tokenizer.from_str(source).normalizer
         words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]))
 
@@ -90,8 +92,8 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, text: str = "text", out:
             return count_plain(text)
 
         def count_plain(text: str) -> int:
-            # Lower case letter by letter: a capital sigma never becomes a final one.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+            # The library has its own tables of rare letters and accents; for the others, Python is faster.
+            text = normalizer.normalize_str(text) if RARE.search(text) else text.lower()
             return sum(map(counts.__getitem__, words.findall(text)))
 
         return lambda texts: [[count(t) for t in texts]]

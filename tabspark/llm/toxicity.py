@@ -25,7 +25,9 @@ class WordHashes(dict):
         if len(self) > REMEMBERED:
             self.clear()
         core = word.lower().strip("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»„“”‘’…¡¿")
-        found = self[word[:64] if len(word) > 64 else word] = zlib.crc32(core.encode("utf-8"))
+        found = zlib.crc32(core.encode("utf-8"))
+        if len(word) <= 64:
+            self[word] = found
         return found
 
 

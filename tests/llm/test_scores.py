@@ -96,3 +96,11 @@ def test_mixed_documents_repeat_rows(spark, odd):
     assert mixed.columns == odd.columns
     assert {r.doc_id for r in mixed.collect()} <= {None, 5, 6}
     assert mixing.mixed_documents(odd.where("false")).count() == 0
+
+
+def test_long_words_leave_the_hash_of_their_start_alone():
+    start = "x" * 64
+    before = toxicity.hashed_grams(start)
+    toxicity.WORDS.clear()
+    toxicity.hashed_grams(start + "y")
+    assert (toxicity.hashed_grams(start) == before).all()

@@ -36,6 +36,15 @@ def test_counts_equal_the_library(docs):
         assert got[i] == len(library.encode(t or "", add_special_tokens=False).ids), repr(t)[:80]
 
 
+def test_rare_letters_count_as_in_the_library(spark):
+    source = tokenizer_file("word_bpe_49k.json")
+    rare = ["\u1dfa\u0e38x", "A\u0301\u0323 x", "\ua7cb\u1c89", "\U00010d50a", "ΟΔΟΣ İ", "\u0e38\u1dfa"]
+    library = Tokenizer.from_str(source)
+    docs = spark.createDataFrame(list(enumerate(rare)), "doc_id long, text string")
+    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, source).collect()}
+    assert [got[i] for i in range(len(rare))] == [len(library.encode(t, add_special_tokens=False).ids) for t in rare]
+
+
 def test_encodings_equal_the_library_and_decode(docs):
     source = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_str(source)
