@@ -1,10 +1,10 @@
 """Aggregations: exact and approximate medians, moments, Box-Cox, level profiles.
 
-Exact medians are computed without gathering a group into one task: a first
-pass brackets the middle ranks with ``percentile_approx``; a second pass counts
-the values below the bracket and ranks only the few values inside it.  Groups
-whose bracket misses the middle ranks (not expected within the sketch's error
-guarantee) fall back to Spark's exact ``percentile``.
+Exact medians are selected by counting, not by sorting.  Values are counted by
+their leading digits, the range that holds the middle is divided and counted
+again, and only the distinct values left in the last range are ordered.  Counts
+combine before each shuffle, so neither a large group nor a value that most rows
+share is gathered into one task.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabspark.functions.keys import seeded_hash
-
 
 def unpivot_columns(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
                     name_col: str = "column", value_col: str = "value",
@@ -35,50 +33,60 @@ def unpivot_columns(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     return df.select(*keys, F.inline(F.array(*structs)))
 
 
-def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                 out_col: str = "median", accuracy: int = 100_000) -> DataFrame:
+#: Parts that the range of the middle value is divided into.
+MEDIAN_PARTS = 65_536
+
+
+def _magnitude(v: Column) -> Column:
+    """A whole number that never falls as ``v`` rises: its sign and 64 steps per power of e."""
+    steps = F.least(F.floor((F.log(F.abs(v)) + 746) * 64).cast("double"), F.lit(200_000.0))
+    return F.when(F.isnan(v), 300_000.0).when(v == 0, 0.0).otherwise(F.signum(v) * steps).cast("int")
+
+
+def _holding_middle(counted: DataFrame, within: Sequence[str], by: str) -> DataFrame:
+    """Of the counted ranges, those that hold a middle rank; ``_before`` becomes the
+    number of values in front of each."""
+    running = F.sum("_c").over(Window.partitionBy(*within).orderBy(by))
+    return (counted.withColumn("_before", F.col("_before") + running - F.col("_c"))
+            .where((F.col("_before") < F.col("_k2")) & (F.col("_before") + F.col("_c") >= F.col("_k1"))))
+
+
+def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median") -> DataFrame:
     """Exact median of ``value_col`` per group, NULLs skipped.
 
-    Returns one row per group present in ``df`` with ``n`` (non-NULL count)
-    and the median: the middle value, or the mean of the two middle values for
-    an even count; NULL when ``n`` is 0.
+    Returns one row per group present in ``df`` (NULL is a group, too) with ``n``
+    (non-NULL count) and the median: the middle value, or the mean of the two middle
+    values for an even count; NULL when ``n`` is 0.  NaN counts as the greatest value.
     """
-    g = list(group_cols)
-    if not g:
+    if not group_cols:
         raise ValueError("exact_median needs at least one group column; see median_of")
-    v = F.col(value_col)
-    margin = min(0.49, 8.0 / accuracy)
-    stats = (df.groupBy(*g)
-             .agg(F.count(v).alias("_n"),
-                  F.percentile_approx(v, [0.5 - margin, 0.5 + margin], accuracy).alias("_q"))
-             .select(*g, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"),
-                     ((F.col("_n") + 1) / 2).cast("long").alias("_k1"),
-                     ((F.col("_n") / 2).cast("long") + 1).alias("_k2")))
-    vals = df.select(*g, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    joined = vals.join(stats.select(*g, "_lo", "_hi"), g, "inner")
-    in_bracket = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    counts = (joined.groupBy(*g)
-              .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-                   F.count_if(in_bracket).alias("_inside")))
-    frame = (stats.join(counts, g, "left")
-             .withColumn("_ok", (F.col("_n") == 0) | (
-                 (F.col("_k1") > F.col("_below"))
-                 & (F.col("_k2") <= F.col("_below") + F.col("_inside")))))
-    w = Window.partitionBy(*g).orderBy("_v")
-    rank = F.col("_r") + F.col("_below")
-    picked = (joined.where(in_bracket)
-              .withColumn("_r", F.row_number().over(w))
-              .join(frame.select(*g, "_below", "_k1", "_k2"), g, "inner")
-              .where((rank == F.col("_k1")) | (rank == F.col("_k2")))
-              .groupBy(*g)
-              .agg(((F.max(F.when(rank == F.col("_k1"), F.col("_v")))
-                     + F.max(F.when(rank == F.col("_k2"), F.col("_v")))) / 2.0).alias("_m")))
-    fallback = (vals.join(frame.where(~F.col("_ok")).select(*g), g, "left_semi")
-                .groupBy(*g).agg(F.median("_v").alias("_f")))
-    out = frame.select(*g, "_n", "_ok").join(picked, g, "left").join(fallback, g, "left")
-    return out.select(*g, F.col("_n").alias("n"),
-                      F.when(F.col("_n") > 0, F.when(F.col("_ok"), F.col("_m"))
-                             .otherwise(F.col("_f"))).alias(out_col))
+    v = F.col("_v")
+    rows = df.select(F.struct(*group_cols).alias("_g"), F.col(value_col).cast("double").alias("_v"))
+    rows = rows.withColumn("_m", _magnitude(v))
+    spans = [F.count(v).alias("_c"), F.min(v).alias("_lo"), F.max(v).alias("_hi")]
+    counted = rows.groupBy("_g", "_m").agg(*spans)
+    total = F.sum("_c").over(Window.partitionBy("_g"))
+    counted = counted.select("*", F.lit(0).cast("long").alias("_before"), F.floor((total + 1) / 2).alias("_k1"),
+                             (F.floor(total / 2) + 1).alias("_k2"))
+    middle = _holding_middle(counted.where("_m IS NOT NULL"), ["_g"], "_m")
+
+    ranks = ["_before", "_k1", "_k2"]
+    part = F.when(F.col("_hi") > F.col("_lo"),
+                  F.floor((v - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * MEDIAN_PARTS)).otherwise(0)
+    divided = rows.join(middle.drop("_c"), ["_g", "_m"]).withColumn("_part", part)
+    kept = [F.first(c).alias(c) for c in ranks]
+    parts = divided.groupBy("_g", "_m", "_part").agg(F.count(v).alias("_c"), *kept)
+    parts = _holding_middle(parts, ["_g", "_m"], "_part").drop("_c")
+    values = (divided.drop(*ranks).join(parts, ["_g", "_m", "_part"])
+              .groupBy("_g", "_m", "_part", "_v").agg(F.count(v).alias("_c"), *kept))
+    values = _holding_middle(values, ["_g", "_m", "_part"], "_v")
+    # One value may hold both middle ranks; the smallest and greatest left are the two in any case.
+    medians = values.groupBy("_g").agg((F.min("_v") / 2 + F.max("_v") / 2).alias("_half"),
+                                       ((F.min("_v") + F.max("_v")) / 2).alias("_whole"))
+    median = F.when(F.abs("_whole") == float("inf"), F.col("_half")).otherwise(F.col("_whole"))
+    sizes = counted.groupBy("_g").agg(F.sum("_c").alias("n"))
+    return sizes.join(medians, "_g", "left").select(*[F.col("_g")[c].alias(c) for c in group_cols], "n",
+                                                    median.alias(out_col))
 
 
 def median_of(df: DataFrame, value_col: str, out_col: str = "median") -> DataFrame:
@@ -196,10 +204,3 @@ def apply_continuous_profile(df: DataFrame, profile_rows: Sequence, keep: Sequen
             exprs.append(((x - F.lit(r["mean_after"])) / F.lit(sd)).alias(c))
     done = {r["column"] for r in profile_rows}
     return df.select(*[c for c in keep if c not in done], *exprs)
-
-
-def stratified_row_number(df: DataFrame, strata: Sequence[str], seed: int,
-                          key_cols: Sequence[str], out_col: str = "_rn") -> DataFrame:
-    """1-based position of each row inside its stratum, ordered by a seeded key hash."""
-    w = Window.partitionBy(*strata).orderBy(seeded_hash(seed, *key_cols), *key_cols)
-    return df.withColumn(out_col, F.row_number().over(w))
