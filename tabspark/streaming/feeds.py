@@ -4,24 +4,26 @@ Both feeds are read with ``readStream`` from their Parquet location and
 processed in micro-batches with a checkpoint folder, so a stopped query
 restarts where it left off.
 
-* :func:`upsert_shop_days` validates every micro-batch, appends rejected rows
+* :func:`upsert_shop_days` validates every micro-batch, writes rejected rows
   to a quarantine, and merges accepted rows into a target table keyed by
-  (store, day), keeping the version with the greatest ``recorded_at``.  Each
-  micro-batch writes a new table version named by its batch id; a replayed
-  batch rewrites the same version, so nothing is lost or counted twice.
+  (store, day), keeping the version with the greatest ``recorded_at``.
 * :func:`store_totals` builds on the upserted table: totals per store count
   every store and day once at its latest version, while late arrivals are
-  counted per batch (also keyed by batch id).
+  counted per batch.
 * :func:`visit_profile` is a stateful streaming aggregation per visit.
+
+Whatever a batch writes lies in a folder named by its number, and a batch reads
+only what earlier ones wrote.  A batch that is run again after a crash therefore
+writes the same files again, and nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabspark.plans.sales import _LATEST_SQL, latest_versions, validate_shop_days
 from tabspark.session import work_dir
@@ -31,44 +33,25 @@ TARGET_COLUMNS = ["store_id", "sale_date", "day_of_week", "sales", "customers",
                   "state_holiday", "school_holiday", "recorded_at"]
 
 
-class VersionedTable:
-    """A Parquet table rewritten one version per micro-batch.
-
-    ``CURRENT`` names the committed version; a version is written completely
-    before the pointer moves, so readers never see a partial table."""
-
-    def __init__(self, root: str):
-        self.root = root
-        os.makedirs(root, exist_ok=True)
-
-    def _pointer(self) -> str:
-        return os.path.join(self.root, "CURRENT")
-
-    def current(self) -> str | None:
-        if not os.path.exists(self._pointer()):
-            return None
-        with open(self._pointer()) as fh:
-            return json.load(fh)["path"]
+TARGET_SCHEMA = T.StructType([
+    *[T.StructField("sale_date", T.DateType()) if f.name == "sale_date" else f for f in SHOP_DAYS_SCHEMA],
+    T.StructField("batch", T.LongType()), T.StructField("month", T.IntegerType())])
 
-    def read(self, spark: SparkSession, schema) -> DataFrame:
-        path = self.current()
-        if path is None:
-            return spark.createDataFrame([], schema)
-        return spark.read.parquet(path)
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        path = os.path.join(self.root, f"v{version:08d}")
-        df.write.mode("overwrite").parquet(path)
-        tmp = self._pointer() + ".tmp"
-        with open(tmp, "w") as fh:
-            json.dump({"path": path, "version": version}, fh)
-        os.replace(tmp, self._pointer())
+def _with_month(days: DataFrame) -> DataFrame:
+    return days.withColumn("month", F.year("sale_date") * 100 + F.month("sale_date"))
 
 
-def _target_schema(spark: SparkSession):
-    base = spark.createDataFrame([], SHOP_DAYS_SCHEMA)
-    return latest_versions(validate_shop_days(base).where(F.col("reason").isNull())) \
-        .drop("versions").schema
+def upserted_days(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The target table, or what it was before a batch: each month as the last batch
+    that touched it left it.  After a crash, restart the stream before reading."""
+    if before == 0:
+        return spark.createDataFrame([], TARGET_SCHEMA).drop("batch")
+    days = spark.read.schema(TARGET_SCHEMA).parquet(os.path.join(out_dir, "target"))
+    if before is not None:
+        days = days.where(F.col("batch") < before)
+    newest = days.groupBy("month").agg(F.max("batch").alias("batch"))  # one row a month
+    return days.join(F.broadcast(newest), ["month", "batch"]).drop("batch")
 
 
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -81,10 +64,10 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
             .select("store_id", "sale_date", *[F.col(f"_r.{c}").alias(c) for c in TARGET_COLUMNS[2:]]))
 
 
-def _feed(spark: SparkSession, data_dir: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def _feed(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int) -> DataFrame:
     """The table in ``data_dir`` as a stream, one file or a folder of part files
     (new files are picked up on later triggers)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)
     if is_folder(spark, path):
         return reader.parquet(path)
@@ -92,61 +75,48 @@ def _feed(spark: SparkSession, data_dir: str, name: str, schema, files_per_trigg
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
 
 
-def upsert_shop_days(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Run the upsert stream to the end of the available feed; returns the
-    target table root.  Re-running with the same ``out_dir`` resumes."""
-    target = VersionedTable(os.path.join(out_dir, "target"))
-    late_root = os.path.join(out_dir, "late")
-    quarantine = os.path.join(out_dir, "quarantine")
-    schema = _target_schema(spark)
-
+def upsert_shop_days(spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int = 1000) -> None:
+    """Run the upsert stream to the end of the available feed.  Re-running with
+    the same ``out_dir`` resumes.  A batch rewrites only the months of its own rows."""
     def apply(batch: DataFrame, batch_id: int) -> None:
+        def write(df: DataFrame, name: str, *by: str) -> None:
+            df.write.mode("overwrite").partitionBy(*by).parquet(os.path.join(out_dir, name, f"batch={batch_id}"))
+
         checked = validate_shop_days(batch).persist()
-        (checked.where(F.col("reason").isNotNull()).drop("_date")
-         .write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}")))
+        write(checked.where(F.col("reason").isNotNull()).drop("_date"), "quarantine")
         accepted = checked.where(F.col("reason").isNull())
         late = accepted.where(F.col("recorded_at") >= F.date_add("_date", 2).cast("timestamp_ntz"))
-        (late.groupBy("store_id").agg(F.count(F.lit(1)).alias("late_rows"))
-         .write.mode("overwrite").parquet(os.path.join(late_root, f"batch={batch_id}")))
-        fresh = latest_versions(accepted).drop("versions")
-        merged = merge_latest(target.read(spark, schema), fresh)
-        target.commit(merged, batch_id)
+        write(late.groupBy("store_id").agg(F.count(F.lit(1)).alias("late_rows")), "late")
+        fresh = _with_month(latest_versions(accepted))
+        touched = upserted_days(spark, out_dir, batch_id).join(fresh.select("month").distinct(), "month", "left_semi")
+        write(_with_month(merge_latest(touched, fresh)), "target", "month")
         checked.unpersist()
 
-    q = (_feed(spark, data_dir, "shop_days", SHOP_DAYS_SCHEMA).writeStream
+    q = (_feed(spark, data_dir, "shop_days", SHOP_DAYS_SCHEMA, files_per_batch).writeStream
          .foreachBatch(apply)
          .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return target.root
-
-
-def read_upserted(spark: SparkSession, out_dir: str) -> DataFrame:
-    return VersionedTable(os.path.join(out_dir, "target")).read(spark, _target_schema(spark))
 
 
 def store_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per-store totals over the upserted days, plus late rows counted per batch."""
-    days = read_upserted(spark, out_dir)
+    days = upserted_days(spark, out_dir)
     totals = days.groupBy("store_id").agg(
         F.count_if(F.col("is_open") == 1).cast("long").alias("open_days"),
         F.sum(F.when(F.col("is_open") == 1, F.col("sales")).otherwise(0.0)).alias("total_sales"),
         F.max("sale_date").alias("last_sale_date"))
-    late_root = os.path.join(out_dir, "late")
-    if os.path.isdir(late_root) and any(n.startswith("batch=") for n in os.listdir(late_root)):
-        late = (spark.read.parquet(late_root).groupBy("store_id")
-                .agg(F.sum("late_rows").cast("long").alias("late_rows")))
-    else:
-        late = spark.createDataFrame([], "store_id long, late_rows long")
+    late = (spark.read.schema("store_id long, late_rows long").parquet(os.path.join(out_dir, "late"))
+            .groupBy("store_id").agg(F.sum("late_rows").alias("late_rows")))
     return (totals.join(late, "store_id", "left")
             .select("store_id", "open_days", "total_sales", "last_sale_date",
                     F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows")))
 
 
-def visit_profile(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def visit_profile(spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the basket feed into a per-visit profile (complete mode, state
     kept in the checkpointed state store) and return the final table."""
-    lines = _feed(spark, data_dir, "basket_lines", BASKET_LINES_SCHEMA)
+    lines = _feed(spark, data_dir, "basket_lines", BASKET_LINES_SCHEMA, files_per_batch)
     profile = lines.groupBy("visit_number").agg(
         F.min("weekday").alias("weekday"),
         F.count(F.lit(1)).alias("lines"),
@@ -155,17 +125,18 @@ def visit_profile(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
         F.collect_set("department").alias("_departments"),
         F.count_if(F.col("upc").isNull()).alias("missing_upc"),
         F.max("trip_type").alias("trip_type"))
-    table = VersionedTable(os.path.join(out_dir, "profile"))
+    folder = os.path.join(out_dir, "profile")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch, batch_id)
+        batch.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
 
     q = (profile.writeStream.outputMode("complete").foreachBatch(apply)
          .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    out = spark.read.parquet(table.current())
-    return out.select("visit_number", "weekday", F.col("lines").cast("long"),
+    out = spark.read.parquet(folder)
+    last = out.agg(F.max("batch")).first()[0]
+    return out.where(F.col("batch") == last).select("visit_number", "weekday", F.col("lines").cast("long"),
                       F.col("items").cast("long"), F.col("returned").cast("long"),
                       F.size("_departments").cast("long").alias("departments"),
                       F.col("missing_upc").cast("long"), F.col("trip_type").cast("int"))
@@ -176,7 +147,7 @@ def visit_profile(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 def shop_days_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     target = out_dir or work_dir(spark, "shop_days_stream")
     upsert_shop_days(spark, data_dir, target)
-    return read_upserted(spark, target)
+    return upserted_days(spark, target).select(*TARGET_COLUMNS)
 
 
 def shop_days_stream_store_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

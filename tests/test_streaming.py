@@ -40,3 +40,16 @@ def test_tables_of_several_part_files_are_streamed(spark, sf0001, tmp_path):
     assert_same(S.store_totals(spark, out), S.SHOP_DAYS_STREAM_STORE_TOTALS_SQL, sf0001, ["shop_days"])
     assert_same(S.basket_visit_stream_profile(spark, d, str(tmp_path / "basket")), S.BASKET_VISIT_STREAM_PROFILE_SQL,
                 sf0001, ["basket_lines"])
+
+
+def test_batch_cut_short_is_run_again(spark, sf0001, tmp_path):
+    """The second of three batches wrote its rows, but the stream died before it noted that."""
+    d, out = str(tmp_path / "in"), str(tmp_path / "stream")
+    load(spark, sf0001, "shop_days").repartition(3).write.parquet(f"{d}/shop_days.parquet")
+    S.upsert_shop_days(spark, d, out, files_per_batch=1)
+    assert spark.read.parquet(f"{out}/target").select("batch").distinct().count() == 3
+    for name in ("commits/1", "commits/2", "offsets/2", "commits/.1.crc", "commits/.2.crc", "offsets/.2.crc"):
+        (tmp_path / "stream" / "checkpoint" / name).unlink(missing_ok=True)
+    S.upsert_shop_days(spark, d, out, files_per_batch=1)
+    assert_same(S.upserted_days(spark, out).select(*S.TARGET_COLUMNS), S.SHOP_DAYS_STREAM_UPSERT_SQL, sf0001, ["shop_days"])
+    assert_same(S.store_totals(spark, out), S.SHOP_DAYS_STREAM_STORE_TOTALS_SQL, sf0001, ["shop_days"])
