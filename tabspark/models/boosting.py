@@ -16,9 +16,7 @@ out of its sample.
 
 from __future__ import annotations
 
-import json
 import math
-import os
 import pickle
 import random
 import uuid
@@ -35,7 +33,7 @@ from tabspark.models.blocks import BLOCK_ROWS, PACKED, PRIME, Block, Round, Step
 from tabspark.models.tree_arrays import ensemble_margins
 from tabspark.models.trees import feature_array, tree_expr
 from tabspark.operators.metrics import Metric
-from tabspark.session import cut_lineage
+from tabspark.session import cut_lineage, load_json, save_json
 
 OBJECTIVES = ("squared", "logistic", "poisson", "softmax")
 
@@ -118,15 +116,12 @@ class BoostModel:
         return tmp.drop("_xs", *names)
 
     def save(self, path: str) -> None:
-        os.makedirs(path, exist_ok=True)
-        with open(os.path.join(path, "booster.json"), "w") as fh:
-            json.dump({"params": asdict(self.params), "features": self.features, "base": self.base,
-                       "trees": self.trees, "best_round": self.best_round, "fill": self.fill}, fh)
+        save_json(path, {"params": asdict(self.params), "features": self.features, "base": self.base,
+                         "trees": self.trees, "best_round": self.best_round, "fill": self.fill})
 
     @classmethod
     def load(cls, path: str) -> BoostModel:
-        with open(os.path.join(path, "booster.json")) as fh:
-            d = json.load(fh)
+        d = load_json(path)
         return cls(BoostParams(**d["params"]), d["features"], d["base"], d["trees"],
                    d["best_round"], d["fill"])
 

@@ -8,8 +8,6 @@ training and scoring rows.  Mappings save to and load from JSON.
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Iterable, Sequence
 from itertools import chain
 
@@ -17,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabspark.operators.aggregates import unpivot_columns
+from tabspark.session import load_json, save_json
 
 NULL_LEVEL = "\u0000NULL"
 
@@ -117,14 +116,11 @@ class LevelEncoder:
 
     # -- persistence -----------------------------------------------------
     def save(self, path: str) -> None:
-        os.makedirs(path, exist_ok=True)
-        with open(os.path.join(path, "levels.json"), "w") as fh:
-            json.dump({"mapping": self.mapping, "base": self.base, "unseen": self.unseen}, fh)
+        save_json(path, {"mapping": self.mapping, "base": self.base, "unseen": self.unseen})
 
     @classmethod
     def load(cls, path: str) -> LevelEncoder:
-        with open(os.path.join(path, "levels.json")) as fh:
-            d = json.load(fh)
+        d = load_json(path)
         return cls(d["mapping"], d["base"], d["unseen"])
 
 

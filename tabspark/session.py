@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import json
 import tempfile
 import uuid
 
@@ -71,10 +71,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run's outputs, beside the checkpoints."""
     base = checkpoint_dir(spark)
-    path = os.path.join(base.replace("file:", ""), "tabspark-work", f"{name}-{uuid.uuid4().hex[:12]}")
-    if base.startswith("file:") or "://" not in base:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base}/tabspark-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def save_json(path: str, value) -> None:
+    """Write one JSON document with Spark, so that any shared file system will do."""
+    spark = SparkSession.active()
+    spark.createDataFrame([(json.dumps(value),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def load_json(path: str):
+    return json.loads(SparkSession.active().read.text(path, wholetext=True).first()["value"])
 
 
 def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
