@@ -36,6 +36,7 @@ class NetSpec:
     rate: float = 0.01
     momentum: float = 0.9
     batch: int = 64
+    start_at_zero: bool = False  # predict 0 for every row before the first step
 
 
 @dataclass
@@ -166,6 +167,9 @@ def train_networks(df: DataFrame, features: Sequence[str], label: str, specs: Se
     frame = df.select(x.alias("_x"), F.col(label).cast("double").alias("_y"), "_nets", "_valid")
     frame = frame.persist()
     nets = [NetState(s, init_weights(len(features), s.hidden, seed + i)) for i, s in enumerate(specs)]
+    for net in nets:
+        if net.spec.start_at_zero:
+            net.weights[-2] = np.zeros_like(net.weights[-2])
     for epoch in range(1, epochs + 1):
         parts = _epoch_job(frame, nets, epoch, seed)
         for k, net in enumerate(nets):
