@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabspark.plans.sales import SHOP_DAYS_INGEST_SQL, latest_shop_days, validate_shop_days
+from tabspark.functions.dates import parse_us_date
+from tabspark.plans.sales import SHOP_DAYS_INGEST_SQL, SHOP_REQUEST_DATES_SQL, latest_shop_days, validate_shop_days
 from tabspark.sources.tables import load
 
 
@@ -56,6 +57,28 @@ def sales_as_known(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum("sales").over(so_far), F.lit(0.0)).alias("total_sales"), F.coalesce("changed", F.lit(0)).cast("long").alias("changed_days"))
 
 
+def lag_features(history: DataFrame, requests: DataFrame, ahead: int = 48) -> DataFrame:
+    """Past sales levels of the store for each day of ``history`` and each request.
+
+    A forecast reaches ``ahead`` days, so a row uses open days with sales at least
+    that long before its own date, at most a year of them.  Rows without a date, and
+    means without any day, are NULL.  All windows share one shuffle by store."""
+    shared = ["store_id", "sale_date", "day_of_week", "promo"]
+    usable = F.when((F.col("is_open") == 1) & (F.col("sales") > 0), F.col("sales"))
+    rows = history.select(*shared, F.lit(None).cast("long").alias("request_id"), usable.alias("_sales")).unionByName(
+        requests.select(*shared, "request_id", F.lit(None).cast("double").alias("_sales")))
+    rows = rows.withColumn("_day", F.unix_date("sale_date"))
+
+    def past(days: int, *alike: str):
+        return Window.partitionBy("store_id", *alike).orderBy("_day").rangeBetween(-ahead - days + 1, -ahead)
+
+    sales = F.avg("_sales")
+    return rows.select("store_id", "sale_date", "request_id", F.count("_sales").over(past(365)).alias("usable_days"),
+                       sales.over(past(365)).alias("mean_365"), sales.over(past(365, "day_of_week", "promo")).alias("mean_alike"),
+                       sales.over(past(90)).alias("mean_90"),
+                       sales.over(Window.partitionBy("store_id").orderBy("_day").rangeBetween(-364, -364)).alias("sales_364"))
+
+
 # ---- registered jobs -------------------------------------------------------
 
 def store_request_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +89,12 @@ def shop_sales_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_as_known(load(spark, data_dir, "shop_days", declared=True))
 
 
+def shop_sales_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales levels that a forecast 48 days ahead may use, for history and requests alike."""
+    requests = load(spark, data_dir, "shop_requests").withColumn("sale_date", parse_us_date("sale_date"))
+    return lag_features(latest_shop_days(spark, data_dir), requests)
+
+
 # ---- DuckDB statements of the same results, used as test oracles ------------
 
 STORE_REQUEST_READINESS_SQL = f"""
@@ -82,3 +111,19 @@ SELECT s.store_id, s.requests, (SELECT count(*) FROM h WHERE h.store_id = s.stor
        s.store_id IN (SELECT store_id FROM shops) AS has_profile
 FROM s LEFT JOIN l ON l.store_id = s.store_id AND l.place = 1
 """
+
+SHOP_SALES_LAG_FEATURES_SQL = f"""
+WITH h AS ({SHOP_DAYS_INGEST_SQL}),
+d AS (SELECT DISTINCT request_id, sale_date FROM ({SHOP_REQUEST_DATES_SQL})),
+r AS (SELECT store_id, sale_date, NULL::BIGINT AS request_id, day_of_week, promo FROM h
+      UNION ALL SELECT q.store_id, d.sale_date, q.request_id, q.day_of_week, q.promo
+      FROM shop_requests q LEFT JOIN d ON d.request_id = q.request_id),
+n AS (SELECT *, row_number() OVER () AS i FROM r),
+u AS (SELECT * FROM h WHERE is_open = 1 AND sales > 0)
+SELECT n.store_id, n.sale_date, n.request_id, count(u.sales) AS usable_days, avg(u.sales) AS mean_365,
+       avg(u.sales) FILTER (u.day_of_week = n.day_of_week AND u.promo = n.promo) AS mean_alike,
+       avg(u.sales) FILTER (u.sale_date >= n.sale_date - 137) AS mean_90,
+       max(u.sales) FILTER (u.sale_date = n.sale_date - 364) AS sales_364
+FROM n LEFT JOIN u ON u.store_id = n.store_id AND u.sale_date BETWEEN n.sale_date - 412 AND n.sale_date - 48
+GROUP BY n.i, n.store_id, n.sale_date, n.request_id
+"""

@@ -17,6 +17,13 @@ def test_readiness_matches_duckdb(spark, request, folder):
                 ["shop_days", "shop_requests", "shops"])
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_lag_features_match_duckdb(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(sales_history.shop_sales_lag_features(spark, data_dir), sales_history.SHOP_SALES_LAG_FEATURES_SQL, data_dir,
+                ["shop_days", "shop_requests"])
+
+
 def test_longest_gap_is_the_earliest_and_reaches_the_ends(spark):
     day = [dt.date(2020, 1, 1) + dt.timedelta(i) for i in range(10)]
     history = spark.createDataFrame([(1, day[0]), (1, day[3]), (1, day[6]), (1, day[9]), (2, day[4]), (3, day[1])], "store_id long, sale_date date")
