@@ -1,11 +1,10 @@
 """Groups of near copies: candidates from hashed keys, exact links, components.
 
 Rows that share a key are candidates, and short bit codes tell which of them may
-be near.  Where all rows of a key are much alike, each is compared with one row of
-its key only, which costs no more than its rows.  Where strangers share keys too,
-all rows of a key are compared.  What hangs together then forms a small group, in
-which all pairs are compared exactly.  A large group is cut into blocks, and each pair of blocks is
-a group of its own, so no task gets all of it and no list of pairs is written.
+be near.  All rows of a key are compared by them.  What hangs together then forms a
+small group, in which all pairs are compared exactly.  A large group is cut into
+blocks, and each pair of blocks is a group of its own, so no task gets all of it and
+no list of pairs is written.
 """
 
 from __future__ import annotations
@@ -26,21 +25,6 @@ BLOCK_ROWS, BLOCK_BYTES = 1_000, 12_000_000
 KEY_ROWS, CALL_ROWS = 4_000, 100_000
 
 
-def candidate_links(rows: DataFrame, most_bits: int) -> DataFrame:
-    """Links (``a``, ``b``) from each row to the first row with the same key.
-
-    ``rows`` has a unique ``id``, a ``code`` (array of long) and its ``keys``
-    (array of long).  Codes that differ in over ``most_bits`` bits give no link.
-    """
-    keyed = rows.select("id", "code", F.explode("keys").alias("key"))
-    firsts = (keyed.groupBy("key").agg(F.min(F.struct("id", "code")).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("key", "first"))
-    apart = F.aggregate(F.zip_with("code", "first.code", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                        F.lit(0), lambda total, x: total + x)
-    return (keyed.join(firsts, "key").where((F.col("id") != F.col("first.id")) & (apart <= most_bits))
-            .select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct())
-
-
 def joined_codes(key: np.ndarray, code: np.ndarray, most_bits: int) -> np.ndarray:
     """First row within reach of each row over rows of its key whose codes differ in
     at most ``most_bits`` bits.  Rows are sorted by ``key``."""
@@ -63,8 +47,9 @@ def joined_codes(key: np.ndarray, code: np.ndarray, most_bits: int) -> np.ndarra
 def all_candidate_links(rows: DataFrame, most_bits: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all rows of a key whose codes are near.
 
-    Takes what :func:`candidate_links` takes, but compares every pair of a key.
-    Rows that hang together get one link each, not one for each pair.  A large
+    ``rows`` has a unique ``id``, a ``code`` (array of long) and its ``keys``
+    (array of long).  Every pair of a key is compared, since the rows of a key need
+    not be near its first one.  Rows that hang together get one link each, not one for each pair.  A large
     key is cut into blocks, and each two blocks are compared by a task call.
     """
     bins = max(1, ceil((rows.agg(F.sum(F.size("keys"))).first()[0] or 0) / CALL_ROWS))

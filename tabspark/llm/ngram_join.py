@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabspark.llm.near_groups import candidate_links, linked_components
+from tabspark.llm.near_groups import all_candidate_links, linked_components
 from tabspark.llm.texts import map_texts
 from tabspark.session import cut_lineage
 from tabspark.sources.tables import load
@@ -115,11 +115,12 @@ def jaccard_links(n: int, similarity: float):
     return compare
 
 
-def join_similar(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
+def join_similar(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.99999) -> DataFrame:
     """Groups of texts whose sets of ``n`` words in a row are alike.
 
     Two texts link if the Jaccard similarity of their sets is at least
-    ``similarity``.  ``docs`` has ``doc_id`` and ``text``.  Returns one row per
+    ``similarity``.  ``recall`` is the least chance that a pair just at it is compared.
+    ``docs`` has ``doc_id`` and ``text``.  Returns one row per
     distinct pair of id and text: ``doc_id``, ``text_key``, ``class_id`` (the
     smallest id of those with the same text), ``n_links`` (other texts linked
     directly) and ``group_id`` (smallest id within reach).  NULL counts as an
@@ -142,7 +143,7 @@ def join_similar(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: f
     signed = cut_lineage(signed.join(heads, (F.col("doc_id") == F.col("id")) & (signed["text_key"] == heads["text_key"]))
                          .select("id", "code", "keys").dropDuplicates(["id"]))
     apart = (1 - similarity) / 2
-    links = cut_lineage(candidate_links(signed, int(TREES * DEPTH * apart + 5 * sqrt(TREES * DEPTH * apart * (1 - apart)))))
+    links = cut_lineage(all_candidate_links(signed, int(TREES * DEPTH * apart + 5 * sqrt(TREES * DEPTH * apart * (1 - apart)))))
     near = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(heads, "id")
     texts = cut_lineage(own.join(near, (F.col("doc_id") == F.col("id"))
                                  & (F.unhex(F.md5(F.col("text").cast("binary"))) == F.col("text_key")))

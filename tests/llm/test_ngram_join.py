@@ -51,6 +51,15 @@ def test_groups_equal_brute_force(spark, block_rows, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({g for _, g in want.values()})
 
 
+def test_no_pair_just_at_the_threshold_is_lost(spark):
+    rows = []
+    for i in range(1500):  # 32 of 40 runs of five words are common to both texts of a pair
+        words = [f"w{i}x{j}" for j in range(44)]
+        rows += [(2 * i, " ".join(words[:40])), (2 * i + 1, " ".join(words[:36] + words[40:]))]
+    joined = ngram_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert joined.where("n_links = 1 AND group_id = doc_id - doc_id % 2").count() == len(rows)
+
+
 def test_odd_rows(spark, odd_dir):
     rows = [(None, "a b c d e f"), (None, None), (3, None), (3, "x y z u v w"), (3, "k l m n o p"), (4, "k l m n o p")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
