@@ -1,12 +1,15 @@
 """Boosted models: held-out labels stay out, and samples agree between training and checks."""
 
+import pickle
 import random
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
+from tabspark.models import boosting
 from tabspark.models.blocks import PRIME, sampled
 from tabspark.models.boosting import Booster, BoostParams, default_metric
 from tabspark.operators.metrics import RMSE
@@ -78,3 +81,18 @@ def test_folds_stop_together_after_the_mean_error_has_turned(spark):
     assert all(len(e) == 2 for e in errors.values())
     means = [sum(errors[r]) for r in sorted(errors)]
     assert len(means) < 30 and means.index(min(means)) == len(means) - 3
+
+
+def test_the_driver_gets_splits_and_no_sums(spark, monkeypatch):
+    df = spark.range(2000).select("id", *[F.rand(i).alias(f"x{i}") for i in range(20)]).cache()
+    df = df.withColumn("y", F.col("x3") * 2 + F.col("x7"))
+    booster = Booster(replace(PARAMS, max_depth=4), [f"x{i}" for i in range(20)], "y", "id")
+    whole = booster.fit(df)
+    monkeypatch.setattr(boosting, "TASK_CELLS", 5000)  # several tasks
+    monkeypatch.setattr(boosting, "SUM_BYTES", 50_000, raising=False)  # some nodes at a time
+    got, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda self: got.append(collect(self)) or got[-1])
+    parts = booster.fit(df)
+    assert got and max(len(pickle.dumps(rows)) for rows in got) < 5000
+    both = parts.transform(whole.transform(df, "p"), "q")
+    assert both.where("abs(p - q) > 1e-9").count() == 0
