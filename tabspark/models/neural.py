@@ -15,8 +15,9 @@ Losses: Huber (``delta``) or absolute error; optional dropout per hidden layer.
 
 from __future__ import annotations
 
+import pickle
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -121,48 +122,47 @@ def _stack(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
 
 
+def pass_over(batches: Iterator[pd.DataFrame], weights: list, specs: Sequence[NetSpec], epoch: int, seed: int) -> list[tuple]:
+    """Validation loss of ``weights`` and an SGD epoch of each network over the batches
+    of one task.  Only one batch is held at a time, whatever the number of rows."""
+    new, rows, vrows, vloss = list(weights), [0] * len(specs), [0] * len(specs), [0.0] * len(specs)
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        x = _stack(pdf["_x"])
+        y = pdf["_y"].to_numpy(dtype=np.float64)
+        nets_of, valid = pdf["_nets"].to_numpy(), pdf["_valid"].to_numpy()
+        del pdf
+        batch_seed = int(abs(hash((seed, epoch, len(y), float(y.sum())))) % (2 ** 31))
+        for k, spec in enumerate(specs):
+            vm = np.array([k in set(v) for v in valid], dtype=bool)
+            if vm.any():
+                pred, _, _ = forward(weights[k], x[vm])
+                vloss[k] += float(loss_grad(pred, y[vm], NetSpec(hidden=[], loss="mae"))[0].sum())
+                vrows[k] += int(vm.sum())
+            tm = np.array([k in set(v) for v in nets_of], dtype=bool)
+            if tm.any():
+                new[k] = sgd_epoch(new[k], x[tm], y[tm], spec, batch_seed + k)
+                rows[k] += int(tm.sum())
+        del x, y, nets_of, valid
+    return [(k, n, vrows[k], vloss[k], pickle.dumps([a * n for a in new[k]]) if n else b"") for k, n in enumerate(rows)]
+
+
 def _epoch_job(df: DataFrame, nets: list[NetState], epoch: int, seed: int) -> list:
     """One Spark job: per task, validation loss of the current weights and
     SGD updates for each network; returns per-task partial results."""
     weights = [n.weights for n in nets]
     specs = [n.spec for n in nets]
-    out_schema = T.StructType([T.StructField("net", T.IntegerType()),
-                               T.StructField("rows", T.LongType()),
-                               T.StructField("vrows", T.LongType()),
-                               T.StructField("vloss", T.DoubleType()),
-                               T.StructField("blob", T.BinaryType())])
 
     def run(batches):
-        import pickle
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        x = _stack(pdf["_x"])
-        y = pdf["_y"].to_numpy(dtype=np.float64)
-        nets_of = pdf["_nets"].to_numpy()
-        valid = pdf["_valid"].to_numpy()
-        part_seed = int(abs(hash((seed, epoch, len(y), float(y.sum())))) % (2 ** 31))
-        rows = []
-        for k, (w, spec) in enumerate(zip(weights, specs)):
-            vm = np.array([k in set(v) for v in valid], dtype=bool)
-            vloss, vrows = 0.0, int(vm.sum())
-            if vrows:
-                pred, _, _ = forward(w, x[vm])
-                vloss = float(loss_grad(pred, y[vm], NetSpec(hidden=[], loss="mae"))[0].sum())
-            tm = np.array([k in set(v) for v in nets_of], dtype=bool)
-            n = int(tm.sum())
-            new = sgd_epoch(w, x[tm], y[tm], spec, part_seed + k) if n else w
-            rows.append((k, n, vrows, vloss, pickle.dumps([a * n for a in new]) if n else b""))
-        yield pd.DataFrame(rows, columns=["net", "rows", "vrows", "vloss", "blob"])
+        yield pd.DataFrame(pass_over(batches, weights, specs, epoch, seed), columns=["net", "rows", "vrows", "vloss", "blob"])
 
-    return df.mapInPandas(run, out_schema).collect()
+    return df.mapInPandas(run, "net int, rows long, vrows long, vloss double, blob binary").collect()
 
 
 def train_networks(df: DataFrame, features: Sequence[str], label: str, specs: Sequence[NetSpec],
                    epochs: int = 20, seed: int = 0) -> list[NetState]:
     """``df`` has ``_nets`` and ``_valid`` (both array<int> of network ids)."""
-    import pickle
     x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
     frame = df.select(x.alias("_x"), F.col(label).cast("double").alias("_y"), "_nets", "_valid")
     frame = frame.persist()
