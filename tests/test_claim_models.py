@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tabspark.operators.encoders import LevelEncoder
 from tabspark.plans import claim_models
 from tabspark.sources.tables import load
 from tests.conftest import data_root
@@ -37,3 +38,23 @@ def test_boosted_stumps_beat_the_mean(spark, sf001):
     assert set(got) == set(truth) and len({r.best_trees for r in rows}) == 1 and 1 <= rows[0].best_trees <= 150
     mean = sum(losses) / len(losses)
     assert mean_error(truth, got.get) < mean_error(truth, lambda i: mean)
+
+
+def test_level_codes_stay_out_of_the_plan_of_crossed_features(spark, sf0001):
+    claims = load(spark, sf0001, "claims").withColumn("cat2", F.when(F.col("claim_id") % 2 == 0, "LevelMadeUpHere").otherwise(F.col("cat2")))
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "100000")
+    try:
+        df, _ = claim_models.severity_features(claims)
+        found = df._jdf.queryExecution().analyzed().toString().count("LevelMadeUpHere")
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    assert found <= 2  # where the test itself makes it, on both sides of the join
+
+
+def test_codes_are_the_same_in_batches_and_in_the_plan(spark):
+    df = spark.createDataFrame([(1, "b", 7), (2, None, 8), (3, "new", None), (4, "a", 7)], "id long, c string, n int")
+    for unseen in (None, 0):
+        enc = LevelEncoder({"c": ["a", "b", None], "n": ["7", "8"]} if unseen is None else {"c": ["a", "b"], "n": ["7", "8"]}, 1, unseen)
+        plain = df.select("id", enc.code("c").alias("c"), enc.code("n").alias("n"))
+        assert sorted(enc.with_codes(df).collect()) == sorted(plain.collect())
