@@ -2,6 +2,7 @@
 
 import pickle
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tabspark.models import boosting
-from tabspark.models.blocks import PRIME, sampled
+from tabspark.models.blocks import PRIME, Block, Round, Step, sampled
 from tabspark.models.boosting import Booster, BoostParams, default_metric
 from tabspark.operators.metrics import RMSE
 
@@ -96,3 +97,21 @@ def test_the_driver_gets_splits_and_no_sums(spark, monkeypatch):
     assert got and max(len(pickle.dumps(rows)) for rows in got) < 5000
     both = parts.transform(whole.transform(df, "p"), "q")
     assert both.where("abs(p - q) > 1e-9").count() == 0
+
+
+def test_a_step_takes_little_memory_besides_its_rows():
+    dice, rows, features = np.random.default_rng(5), 4000, 600
+    bins = dice.integers(0, 2, (rows, features), np.uint8)
+    block = Block("b", bins, dice.random(rows), np.ones(rows), dice.integers(0, PRIME, rows), np.ones((rows, 1), bool), np.zeros(features, int))
+    step = Step("f", replace(PARAMS, subsample=1.0), 1, np.zeros(1), [], [], np.arange(features + 1) * 2, growing=Round.empty(1, 2),
+                leaves=np.array([(0, 1)]), tried=np.ones((1, features), bool), level=1)
+    packed = pickle.dumps(block, 5)
+    tracemalloc.start()
+    try:
+        [(_, (_, sums))] = step.sums(0, iter([packed]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (sums[2, 0].reshape(-1, 2)[:, 1] == bins.sum(axis=0)).all()
+    assert np.allclose(sums[0, 0].reshape(-1, 2)[:, 1], -block.label @ bins)
+    assert peak < 5 * bins.nbytes
