@@ -64,7 +64,7 @@ def boost_early_stop(quotes: DataFrame, out_dir: str | None = None) -> DataFrame
     target = out_dir or work_dir(spark, "quote_boost_early_stop")
     spark.createDataFrame([(h["round"], h["auc"]) for h in booster.history], "round int, auc double") \
         .write.mode("overwrite").parquet(os.path.join(target, "validation_auc"))
-    best = model.best_round or len(model.trees)
+    best = model.best_round or model.rounds
     todo = model.transform(frame.where(F.col(LABEL).isNull()), "probability")
     return todo.select(KEY, "probability", F.lit(best).cast("int").alias("best_round"))
 

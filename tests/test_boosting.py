@@ -115,3 +115,17 @@ def test_a_step_takes_little_memory_besides_its_rows():
     assert (sums[2, 0].reshape(-1, 2)[:, 1] == bins.sum(axis=0)).all()
     assert np.allclose(sums[0, 0].reshape(-1, 2)[:, 1], -block.label @ bins)
     assert peak < 5 * bins.nbytes
+
+
+def test_fitted_trees_take_little_memory(spark):
+    df = spark.range(1500).select("id", *[F.rand(i).alias(f"x{i}") for i in range(4)], F.rand(9).alias("y")).cache()
+    booster = Booster(replace(PARAMS, rounds=2, eta=0.0, max_depth=8, subsample=1.0), [f"x{i}" for i in range(4)], "y", "id")
+    booster.fit(df)
+    tracemalloc.start()
+    try:
+        models = booster.fit_groups(df, F.sequence(F.lit(0), F.lit(19)))
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert len(models) == 20 and len(models[7].trees) == 2 and "f" in models[7].trees[1][0]["l"]["l"]
+    assert held < 40 * 512 * 50  # 50 bytes a node
