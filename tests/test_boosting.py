@@ -129,3 +129,13 @@ def test_fitted_trees_take_little_memory(spark):
         tracemalloc.stop()
     assert len(models) == 20 and len(models[7].trees) == 2 and "f" in models[7].trees[1][0]["l"]["l"]
     assert held < 40 * 512 * 50  # 50 bytes a node
+
+
+def test_scores_of_the_last_round_need_no_others(spark):
+    df = spark.createDataFrame(rows(), "id long, x double, y double, fold int")
+    seen = {}
+    for every in (True, False):
+        booster = Booster(PARAMS, ["x"], "y", "id")
+        booster.fit_groups(df, F.array((F.col("fold") + 1) % 3), {"valid": (df, F.array("fold"))}, {"rmse": RMSE}, every_round=every)
+        seen[every] = booster.history
+    assert len(seen[False]) == 3 and seen[False] == [h for h in seen[True] if h["round"] == 3]
