@@ -10,7 +10,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from tabspark.models import boosting
+from tabspark.models import blocks, boosting
 from tabspark.models.blocks import PRIME, Block, Round, Step, sampled
 from tabspark.models.boosting import Booster, BoostParams, default_metric
 from tabspark.operators.metrics import RMSE
@@ -139,3 +139,28 @@ def test_scores_of_the_last_round_need_no_others(spark):
         booster.fit_groups(df, F.array((F.col("fold") + 1) % 3), {"valid": (df, F.array("fold"))}, {"rmse": RMSE}, every_round=every)
         seen[every] = booster.history
     assert len(seen[False]) == 3 and seen[False] == [h for h in seen[True] if h["round"] == 3]
+
+
+def test_no_round_is_added_twice_when_margins_outgrow_memory(monkeypatch):
+    dice = np.random.default_rng(7)
+    parts = [pickle.dumps(Block(f"b{i}", dice.integers(0, 4, (50, 3), np.uint8), dice.random(50), np.ones(50), dice.integers(0, PRIME, 50),
+                                dice.random((50, 2)) < 0.7, np.zeros(3, int)), 5) for i in range(3)]
+    step = Step("few", replace(PARAMS, subsample=1.0), 1, np.zeros(2), [], [], np.arange(4) * 4, growing=Round.empty(2, 1),
+                leaves=np.array([(0, 1), (1, 1)]), tried=np.ones((2, 3), bool), level=2)
+    added, values = [], Round.values
+    monkeypatch.setattr(Round, "values", lambda self, *a: added.append(self) or values(self, *a))
+
+    def grown(fit):
+        step.fit, step.recent, out = fit, [], []
+        for number in range(5):
+            out += [part for _, (_, part) in step.sums(0, iter(parts))]
+            step.recent = [*step.recent, Round.empty(2, 1)]
+            step.recent[-1].value[:, 1] = 0.1 * number
+        return np.array(out), len(added)
+
+    whole, _ = grown("in memory")
+    monkeypatch.setattr(blocks, "REMEMBERED", 100)
+    added.clear()
+    small, count = grown("beyond memory")
+    assert (whole == small).all()
+    assert count == 4 * 3 * 2  # rounds, blocks and groups
