@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,19 +78,31 @@ def _minutes(df: DataFrame) -> Column:
     return F.array(*[F.col(c).cast("double") for c in OBSERVED])
 
 
-def _window_values(arr: Column, summary: str) -> Column:
-    """Horizon j = 1..60 summarises minutes m_(j+1)..m_(j+60) (array slots j..j+59)."""
-    def mean_of(j):
-        vals = present(F.slice(arr, j, WINDOW))
-        n = F.size(vals)
-        return F.when(n > 0, F.aggregate(vals, F.lit(0.0), lambda a, x: a + x) / n)
+def _running(arr: Column) -> Column:
+    """Sums of the first 0, 1, 2, ... values of an array."""
+    return F.aggregate(arr, F.array(F.lit(0.0)), lambda a, x: F.concat(a, F.array(F.element_at(a, -1) + x)))
+
 
-    def median_of(j):
-        return sorted_median(F.array_sort(present(F.slice(arr, j, WINDOW))))
+def _window_sums(arr: Column) -> Column:
+    """Sums of all windows of ``WINDOW`` minutes.
 
-    fn = mean_of if summary == "mean" else median_of
+    A window is an end of the first ``WINDOW`` minutes and a start of the later ones,
+    so that running sums of both give every window without adding its minutes anew.
+    Nothing is subtracted: a large value changes only the windows that hold it."""
     steps = len(OBSERVED) - WINDOW + 1
-    return F.transform(F.sequence(F.lit(1), F.lit(steps)), fn)
+    ends = F.slice(F.reverse(_running(F.reverse(F.slice(arr, 1, WINDOW)))), 1, steps)
+    return F.zip_with(ends, _running(F.slice(arr, WINDOW + 1, steps - 1)), lambda a, b: a + b)
+
+
+def _window_values(arr: Column, summary: str) -> Column:
+    """Horizon j = 1..60 summarises minutes m_(j+1)..m_(j+60) (array slots j..j+59)."""
+    if summary == "mean":
+        total = _window_sums(F.transform(arr, lambda x: F.coalesce(x, F.lit(0.0))))
+        n = _window_sums(F.transform(arr, lambda x: F.when(x.isNull(), 0.0).otherwise(1.0)))
+        return F.zip_with(total, n, lambda t, k: F.when(k > 0, t / k))
+    steps = len(OBSERVED) - WINDOW + 1
+    return F.transform(F.sequence(F.lit(1), F.lit(steps)),
+                       lambda j: sorted_median(F.array_sort(present(F.slice(arr, j, WINDOW)))))
 
 
 def window_forecast(series: DataFrame, summary: str = "mean", day_scale: float = 4.0) -> DataFrame:
@@ -134,23 +147,22 @@ def export_forecast(forecast: DataFrame, path: str | None = None) -> DataFrame:
 
     Line numbers come from the rank of each series (computed on the series
     alone, one row per series, without a single-task window) times the horizon
-    count, plus the horizon.
+    count, plus the horizon.  The forecast is made once and kept.  One task has to
+    write the file, so the texts are made and the lines of each series put in order before it.
     """
-    spark = forecast.sparkSession
+    forecast = forecast.persist(StorageLevel.DISK_ONLY)
     horizons = forecast.groupBy().agg(F.max("horizon").alias("h")).collect()[0]["h"] or 0
     ids = global_row_number(forecast.select("series_id").distinct(), ["series_id"], "_srank")
-    lines = (forecast.join(ids, "series_id")
-             .select(((F.col("_srank") - 1) * F.lit(horizons) + F.col("horizon")).cast("long")
-                     .alias("line"),
-                     composite_id("series_id", "horizon").alias("id"),
-                     F.col("predicted")))
+    ranked = forecast.join(ids, "series_id")
     if path is not None:
-        (lines.orderBy("line")
-         .select(F.col("id").alias("Id"), format_fixed("predicted").alias("Predicted"))
-         .coalesce(1)
+        line = F.struct("horizon", composite_id("series_id", "horizon").alias("Id"), format_fixed("predicted").alias("Predicted"))
+        (ranked.groupBy("_srank").agg(F.sort_array(F.collect_list(line)).alias("_lines"))
+         .repartition(1).sortWithinPartitions("_srank")
+         .select(F.inline("_lines")).select("Id", "Predicted")
          .write.mode("error").option("header", True).option("nullValue", "")
          .option("emptyValue", "").csv(path))
-    return lines
+    return ranked.select(((F.col("_srank") - 1) * F.lit(horizons) + F.col("horizon")).cast("long").alias("line"),
+                         composite_id("series_id", "horizon").alias("id"), F.col("predicted"))
 
 
 # ---- registered jobs: (spark, data_dir) -> DataFrame -------------------------

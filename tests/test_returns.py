@@ -68,3 +68,19 @@ def test_export_writes_one_ordered_file(spark, sf0001, tmp_path):
     ids = [t.split(",")[0] for t in text[1:]]
     keys = [tuple(int(x) for x in i.split("_")) for i in ids]
     assert keys == sorted(keys)
+
+
+def test_export_makes_the_forecast_once(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    def forecast(batches):
+        for pdf in batches:
+            made.add(len(pdf))
+            yield pdf.assign(predicted=0.5)
+
+    rows = spark.createDataFrame([(s, h) for s in (10, 2) for h in (2, 1)], "series_id long, horizon int")
+    lines = R.export_forecast(rows.mapInPandas(forecast, "series_id long, horizon int, predicted double"), str(tmp_path / "out"))
+    assert sorted(tuple(r) for r in lines.collect()) == [(1, "2_1", 0.5), (2, "2_2", 0.5), (3, "10_1", 0.5), (4, "10_2", 0.5)]
+    [file] = (tmp_path / "out").glob("part-*.csv")
+    assert file.read_text().split() == ["Id,Predicted", "2_1,0.5", "2_2,0.5", "10_1,0.5", "10_2,0.5"]
+    assert made.value == 4
