@@ -42,7 +42,8 @@ def guest_features(guests: DataFrame) -> tuple[DataFrame, list[str]]:
         names += [f"{c}__{i}" for i in range(len(cols))]
     wide = guests.select("user_id", *hot)
     base = ["dac_day", "dac_month", "dac_year", "tfa_year", "tfa_month", "tfa_day", "age_clean"]
-    return prep.join(wide, "user_id"), base + names
+    # Rows of mostly zeros look small enough to broadcast when packed, but are not.
+    return prep.join(wide.hint("merge"), "user_id"), base + names
 
 
 def ndcg_at_5(scored: DataFrame, top: str, label: str) -> DataFrame:
