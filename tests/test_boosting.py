@@ -164,3 +164,12 @@ def test_no_round_is_added_twice_when_margins_outgrow_memory(monkeypatch):
     small, count = grown("beyond memory")
     assert (whole == small).all()
     assert count == 4 * 3 * 2  # rounds, blocks and groups
+
+
+def test_cut_values_do_not_depend_on_how_features_are_dealt_into_parts(spark, monkeypatch):
+    df = spark.range(200).select(F.array(*[(F.col("id") % (i + 2)).cast("double") for i in range(7)]).alias("_x"))
+    expected = [sorted(set(df.agg(F.percentile_approx(F.col("_x")[i], [0.25, 0.5, 0.75], 10_000)).first()[0])) for i in range(7)]
+    for parts in (1, 3, 64):
+        monkeypatch.setattr(boosting, "QUANTILE_PARTS", parts)
+        assert boosting.bin_edges(df, list("abcdefg"), 4) == expected
+    assert boosting.bin_edges(df.limit(0), list("ab"), 4) == [[], []]
